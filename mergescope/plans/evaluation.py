@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from mergescope.operators import encoding, folds, lookups, metrics
 from mergescope.plans.config import DEFAULT_CONFIG
-from mergescope.plans.features import FeatureBuilder
+from mergescope.plans.features import PR_HISTORY_SQL, FeatureBuilder
 
 
 def _fold_ids(spark: SparkSession, k: int) -> DataFrame:
@@ -170,3 +170,85 @@ def feature_sets(spark: SparkSession, root: str) -> DataFrame:
     fb = FeatureBuilder(spark, root)
     rows = [(name, kind, i, feat) for name, (cols, kind) in fb.model_sets().items() for i, feat in enumerate(cols)]
     return spark.createDataFrame(rows, "model string, cv_type string, position int, feature string")
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns.
+STRATIFIED_FOLDS_SQL = """
+WITH o AS (SELECT id, (merged_at IS NOT NULL)::INT AS y,
+             ROW_NUMBER() OVER (ORDER BY repo_id NULLS LAST, created_at NULLS LAST, id) - 1 AS pos
+           FROM pull_request),
+     s AS (SELECT (SELECT y FROM o WHERE pos = 0) AS first_y, SUM(y) AS n1, SUM(1 - y) AS n0 FROM o),
+     r AS (SELECT o.*, ROW_NUMBER() OVER (PARTITION BY y ORDER BY pos) - 1 AS rk,
+             CASE WHEN o.y = s.first_y THEN 0 WHEN s.first_y = 1 THEN s.n1 ELSE s.n0 END AS off,
+             CASE WHEN o.y = 1 THEN s.n1 ELSE s.n0 END AS n
+           FROM o, s),
+     z AS (SELECT r.*, floor((off + n - 1 - 0) / 5.0) - floor((off - 1 - 0) / 5.0) AS s0,
+             floor((off + n - 1 - 1) / 5.0) - floor((off - 1 - 1) / 5.0) AS s1,
+             floor((off + n - 1 - 2) / 5.0) - floor((off - 1 - 2) / 5.0) AS s2,
+             floor((off + n - 1 - 3) / 5.0) - floor((off - 1 - 3) / 5.0) AS s3 FROM r)
+SELECT id, y AS is_merged,
+  (CASE WHEN rk < s0 THEN 0 WHEN rk < s0 + s1 THEN 1 WHEN rk < s0 + s1 + s2 THEN 2
+        WHEN rk < s0 + s1 + s2 + s3 THEN 3 ELSE 4 END)::INT AS fold
+FROM z
+"""
+
+STRATIFIED_FOLD_AUC_SQL = """
+WITH h AS (""" + PR_HISTORY_SQL + """),
+     f AS (SELECT h.roll_merge_rate AS score, h.is_merged AS y, sf.fold
+           FROM h JOIN (""" + STRATIFIED_FOLDS_SQL + """) sf ON h.id = sf.id),
+     g AS (SELECT fold, score, SUM(y) p, SUM(1 - y) n FROM f GROUP BY fold, score),
+     c AS (SELECT *, COALESCE(SUM(n) OVER (PARTITION BY fold ORDER BY score
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS cn FROM g)
+SELECT fold::INT AS fold, (SUM(p) + SUM(n))::BIGINT AS n_rows, SUM(p)::BIGINT AS n_pos, SUM(n)::BIGINT AS n_neg,
+  CASE WHEN SUM(p) > 0 AND SUM(n) > 0 THEN SUM(p * (cn + 0.5 * n)) / (SUM(p) * SUM(n)) END AS auc
+FROM c GROUP BY fold
+"""
+
+FOLD_AUC_SUMMARY_SQL = """
+SELECT COUNT(*)::INT AS n_folds,
+  CASE WHEN COUNT(auc) = COUNT(*) THEN AVG(auc) END AS auc_mean,
+  CASE WHEN COUNT(auc) = COUNT(*) THEN STDDEV_POP(auc) END AS auc_std
+FROM (""" + STRATIFIED_FOLD_AUC_SQL + """)
+"""
+
+_SCORE_AUC_BY = """
+WITH h AS ({history}),
+     g AS (SELECT {key} AS k, roll_merge_rate AS score, SUM(is_merged) p, SUM(1 - is_merged) n FROM h {where}
+           GROUP BY 1, 2),
+     c AS (SELECT *, COALESCE(SUM(n) OVER (PARTITION BY k ORDER BY score
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS cn FROM g)
+SELECT k, SUM(p)::BIGINT AS n_pos, SUM(n)::BIGINT AS n_neg,
+  CASE WHEN SUM(p) > 0 AND SUM(n) > 0 THEN SUM(p * (cn + 0.5 * n)) / (SUM(p) * SUM(n)) END AS auc
+FROM c GROUP BY k
+"""
+
+HISTORY_SCORE_AUC_SQL = ("SELECT n_pos, n_neg, auc FROM ("
+                         + _SCORE_AUC_BY.format(history=PR_HISTORY_SQL, key="1", where="") + ")")
+
+BINNED_HISTORY_SCORE_AUC_SQL = HISTORY_SCORE_AUC_SQL
+
+AGENT_SCORE_AUC_SQL = ("SELECT k AS agent, auc, n_pos / (n_pos + n_neg) AS merge_rate, "
+                       "(n_pos + n_neg)::BIGINT AS n_prs FROM ("
+                       + _SCORE_AUC_BY.format(history=PR_HISTORY_SQL, key="agent", where="WHERE agent IS NOT NULL")
+                       + ") WHERE auc IS NOT NULL")
+
+MAJORITY_BASELINE_SQL = """
+WITH f AS (""" + STRATIFIED_FOLDS_SQL + """),
+     per AS (SELECT fold, SUM(is_merged) p, SUM(1 - is_merged) n FROM f GROUP BY fold),
+     tot AS (SELECT SUM(p) tp, SUM(n) tn FROM per)
+SELECT fold, (CASE WHEN tp - p > tn - n THEN 1 ELSE 0 END)::INT AS majority_class, (p + n)::BIGINT AS n_test,
+  CASE WHEN p > 0 AND n > 0 THEN 0.5 END AS auc
+FROM per, tot
+"""
+
+OUT_OF_FOLD_RATES_SQL = """
+WITH f AS (""" + STRATIFIED_FOLDS_SQL + """),
+     r AS (SELECT p.id, p.agent, f.fold, f.is_merged AS y, COALESCE(t.tt, 'unknown') AS task_type
+           FROM pull_request p JOIN f ON p.id = f.id
+           LEFT JOIN (SELECT id, MIN(type COLLATE "C") AS tt FROM pr_task_type GROUP BY id) t ON p.id = t.id)
+SELECT a.id, a.fold::INT AS fold,
+  (SELECT AVG(b.y) FROM r b WHERE b.agent = a.agent AND b.fold <> a.fold) AS agent_global_rate,
+  COALESCE((SELECT AVG(b.y) FROM r b WHERE b.agent = a.agent AND b.task_type = a.task_type AND b.fold <> a.fold),
+           (SELECT AVG(b.y) FROM r b WHERE b.agent = a.agent AND b.fold <> a.fold)) AS agent_task_rate
+FROM r a
+"""

@@ -284,3 +284,19 @@ class FeatureBuilder:
 
     def model_sets(self) -> dict[str, tuple[list[str], str]]:
         return feature_sets(self.task_features)
+
+
+# Reference SQL (DuckDB dialect) shared by the checks of the jobs: the label and
+# history columns of every pull request, and the white-space class of NON_SPACE
+# spelled for RE2, which has no Unicode white-space flag.
+SQL_WORD_CHAR = r"[^\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]"
+
+PR_HISTORY_SQL = """
+SELECT p.*, (p.merged_at IS NOT NULL)::INT AS is_merged,
+  CASE WHEN p.repo_id IS NULL THEN 0 ELSE COALESCE(AVG((p.merged_at IS NOT NULL)::INT) OVER (
+    PARTITION BY p.repo_id ORDER BY p.created_at NULLS LAST, p.id ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING), 0) END
+    AS roll_merge_rate,
+  CASE WHEN p.repo_id IS NULL THEN 0 ELSE COALESCE(LAG((p.merged_at IS NOT NULL)::INT) OVER (
+    PARTITION BY p.repo_id ORDER BY p.created_at NULLS LAST, p.id), 0) END AS prev_is_merged
+FROM pull_request p
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergescope.plans.features import FeatureBuilder
+from mergescope.plans.features import PR_HISTORY_SQL, FeatureBuilder
 
 
 def history_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -49,3 +49,39 @@ def sentiment_history(spark: SparkSession, root: str) -> DataFrame:
     h = FeatureBuilder(spark, root).history(sentiment=True)
     return h.select("id", "repo_id", "sent_rb", F.col("prev_sentiment").cast("double").alias("prev_sentiment"),
                     "roll_sentiment")
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns.
+ROLLING_MERGE_RATE_SQL = ("SELECT id, repo_id, created_at, is_merged, roll_merge_rate FROM ("
+                          + PR_HISTORY_SQL + ")")
+
+PREVIOUS_PR_VALUES_SQL = """
+WITH r AS (SELECT pr_id, COUNT(DISTINCT "user") rc FROM pr_reviews GROUP BY pr_id),
+     t AS (SELECT pr_id, COUNT(*) n FROM pr_timeline WHERE event = 'review_requested' GROUP BY pr_id),
+     b AS (SELECT p.id, p.repo_id, p.created_at, (p.merged_at IS NOT NULL)::INT y, COALESCE(r.rc, 0) rc,
+             COALESCE(t.n, 0) rq
+           FROM pull_request p LEFT JOIN r ON p.id = r.pr_id LEFT JOIN t ON p.id = t.pr_id)
+SELECT id, repo_id,
+  CASE WHEN repo_id IS NULL THEN 0 ELSE COALESCE(LAG(y) OVER w, 0) END::INT AS prev_is_merged,
+  CASE WHEN repo_id IS NULL THEN 0 ELSE COALESCE(LAG(rc) OVER w, 0) END::BIGINT AS prev_reviewer_cnt,
+  CASE WHEN repo_id IS NULL THEN 0 ELSE COALESCE(LAG(rq) OVER w, 0) END::BIGINT AS event_review_requested
+FROM b WINDOW w AS (PARTITION BY repo_id ORDER BY created_at NULLS LAST, id)
+"""
+
+CHURN_SIZE_FEATURES_SQL = """
+WITH c AS (SELECT pr_id, SUM(commit_stats_additions) a, SUM(commit_stats_deletions) d,
+             SUM(commit_stats_total) t, COUNT(DISTINCT filename) f FROM pr_commit_details GROUP BY pr_id),
+     b AS (SELECT p.id, p.repo_id, p.created_at, ln(1 + COALESCE(c.a, 0)) la, ln(1 + COALESCE(c.d, 0)) ld,
+             ln(1 + COALESCE(c.t, 0)) lc, ln(1 + COALESCE(c.f, 0)) lf
+           FROM pull_request p LEFT JOIN c ON p.id = c.pr_id)
+SELECT id, la AS log_additions, ld AS log_deletions, lc AS log_changes, lf AS log_num_files,
+  lc * lf AS complexity_score,
+  CASE WHEN repo_id IS NULL THEN 0 ELSE COALESCE(lc * lf - LAG(lc * lf) OVER (
+    PARTITION BY repo_id ORDER BY created_at NULLS LAST, id), 0) END AS delta_complexity
+FROM b
+"""
+
+AGENT_MERGE_HISTORY_SQL = """
+SELECT agent, COUNT(*)::BIGINT AS n_prs, AVG(is_merged) AS merge_rate, AVG(roll_merge_rate) AS mean_roll_merge_rate
+FROM (""" + PR_HISTORY_SQL + """) GROUP BY agent
+"""

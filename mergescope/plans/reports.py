@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mergescope.operators import lookups, rollups
+from mergescope.plans.activity import ISSUE_LINK_IDS_SQL
 from mergescope.plans.features import FeatureBuilder
 
 
@@ -133,3 +134,81 @@ def merge_latency_by_agent(spark: SparkSession, root: str) -> DataFrame:
         F.max(hours).cast("double").alias("max_hours"),
     )
 
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns.
+_ONE_TASK_TYPE = """(SELECT p.*, (p.merged_at IS NOT NULL)::INT AS y, COALESCE(t.tt, 'unknown') AS task_type
+  FROM pull_request p LEFT JOIN (SELECT id, MIN(type COLLATE "C") AS tt FROM pr_task_type GROUP BY id) t
+  ON p.id = t.id)"""
+
+AGENT_TASK_MERGE_MATRIX_SQL = """
+SELECT agent, task_type, COUNT(*)::BIGINT AS n_prs, SUM(y)::BIGINT AS n_merged, AVG(y) AS merge_rate,
+  (SELECT AVG((q.merged_at IS NOT NULL)::INT) FROM pull_request q WHERE q.agent IS NOT DISTINCT FROM x.agent)
+    AS agent_merge_rate
+FROM """ + _ONE_TASK_TYPE + """ x GROUP BY agent, task_type
+"""
+
+REPOSITORY_PROFILE_SQL = """
+WITH rv AS (SELECT pr_id, COUNT(*) n, COUNT(*) FILTER (WHERE state = 'APPROVED') a FROM pr_reviews GROUP BY pr_id)
+SELECT p.repo_id, COUNT(*)::BIGINT AS n_prs, SUM((p.merged_at IS NOT NULL)::INT)::BIGINT AS n_merged,
+  AVG((p.merged_at IS NOT NULL)::INT) AS merge_rate, COUNT(DISTINCT p.agent)::BIGINT AS n_agents,
+  ANY_VALUE(r.stars)::BIGINT AS stars, ANY_VALUE(r.forks)::BIGINT AS forks,
+  COALESCE(SUM(rv.n), 0)::BIGINT AS n_reviews, COALESCE(SUM(rv.a), 0)::BIGINT AS n_approved,
+  MIN(p.created_at) AS first_created, MAX(p.created_at) AS last_created
+FROM pull_request p LEFT JOIN repository r ON p.repo_id = r.id LEFT JOIN rv ON p.id = rv.pr_id
+WHERE p.repo_id IS NOT NULL GROUP BY p.repo_id
+"""
+
+TOP_REPOSITORIES_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY merge_rate DESC, n_prs DESC, repo_id)::INT AS rank, repo_id, n_prs, merge_rate
+FROM (SELECT repo_id, COUNT(*)::BIGINT n_prs, AVG((merged_at IS NOT NULL)::INT) merge_rate
+      FROM pull_request WHERE repo_id IS NOT NULL GROUP BY repo_id HAVING COUNT(*) >= 20)
+ORDER BY rank LIMIT 20
+"""
+
+REVIEW_OUTCOME_BY_AGENT_SQL = """
+WITH r AS (SELECT pr_id, COUNT(DISTINCT "user") rc, COUNT(*) FILTER (WHERE state = 'APPROVED') ac,
+             COUNT(*) FILTER (WHERE state = 'CHANGES_REQUESTED') cc FROM pr_reviews GROUP BY pr_id),
+     b AS (SELECT p.agent, (p.merged_at IS NOT NULL)::INT y, COALESCE(r.rc, 0) rc, (COALESCE(r.ac, 0) > 0)::INT ha,
+             (COALESCE(r.cc, 0) > 0)::INT wr FROM pull_request p LEFT JOIN r ON p.id = r.pr_id)
+SELECT agent, COUNT(*)::BIGINT AS n_prs, AVG(rc) AS mean_reviewers, AVG(ha) AS approval_share,
+  AVG(wr) AS revision_share, AVG(y) AS merge_rate, AVG(y) FILTER (WHERE ha = 1) AS merge_rate_approved
+FROM b GROUP BY agent
+"""
+
+CHURN_BY_TASK_TYPE_SQL = """
+WITH c AS (SELECT pr_id, SUM(commit_stats_total) t, COUNT(DISTINCT filename) f FROM pr_commit_details GROUP BY pr_id)
+SELECT task_type, COUNT(*)::BIGINT AS n_prs, AVG(COALESCE(c.t, 0)) AS mean_total_changes,
+  AVG(COALESCE(c.f, 0)) AS mean_num_files, MAX(COALESCE(c.f, 0))::BIGINT AS max_num_files, AVG(y) AS merge_rate
+FROM """ + _ONE_TASK_TYPE + """ x LEFT JOIN c ON x.id = c.pr_id GROUP BY task_type
+"""
+
+WEEKDAY_HOUR_MERGE_RATE_SQL = """
+SELECT (isodow(created_at) - 1)::INT AS day_of_week, hour(created_at)::INT AS hour_of_day, COUNT(*)::BIGINT AS n_prs,
+  AVG((merged_at IS NOT NULL)::INT) AS merge_rate
+FROM pull_request WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+LINKED_ISSUE_EFFECT_SQL = """
+WITH l AS (SELECT DISTINCT pr_id FROM (""" + ISSUE_LINK_IDS_SQL + """) WHERE pr_id IS NOT NULL)
+SELECT p.agent, (l.pr_id IS NOT NULL)::INT AS has_linked_issue, COUNT(*)::BIGINT AS n_prs,
+  AVG((p.merged_at IS NOT NULL)::INT) AS merge_rate
+FROM pull_request p LEFT JOIN l ON p.id = l.pr_id GROUP BY 1, 2
+"""
+
+REVIEWER_ACTIVITY_SQL = """
+SELECT r."user", COUNT(*)::BIGINT AS n_reviews, COUNT(*) FILTER (WHERE state = 'APPROVED')::BIGINT AS n_approved,
+  COUNT(*) FILTER (WHERE state = 'CHANGES_REQUESTED')::BIGINT AS n_changes_requested,
+  COUNT(DISTINCT r.pr_id)::BIGINT AS n_prs,
+  COUNT(DISTINCT r.pr_id) FILTER (WHERE r.pr_id IN (SELECT id FROM pull_request WHERE merged_at IS NOT NULL))::BIGINT
+    AS n_prs_merged
+FROM pr_reviews r WHERE r."user" IS NOT NULL GROUP BY r."user"
+"""
+
+MERGE_LATENCY_SQL = """
+SELECT agent, COUNT(*)::BIGINT AS n_merged,
+  AVG((epoch_us(merged_at) - epoch_us(created_at)) / 3.6e9) AS mean_hours,
+  MIN((epoch_us(merged_at) - epoch_us(created_at)) / 3.6e9) AS min_hours,
+  MAX((epoch_us(merged_at) - epoch_us(created_at)) / 3.6e9) AS max_hours
+FROM pull_request WHERE merged_at IS NOT NULL AND created_at IS NOT NULL GROUP BY agent
+"""
