@@ -35,7 +35,7 @@ class StudyConfig:
     logistic_max_iter: int = 1000
     top_attributions: int = 20
     # How many fold fits run at once; each fit is a sequence of small Spark jobs.
-    parallel_fits: int = 5
+    parallel_fits: int = 8
 
 
 DEFAULT_CONFIG = StudyConfig()

@@ -253,6 +253,26 @@ class FeatureBuilder:
     def task_features(self) -> list[str]:
         return [f for f, _ in self.task_pairs]
 
+    @cached_property
+    def column_names(self) -> dict[str, str]:
+        """Physical column of each task feature.
+
+        Spark resolves column names ignoring case, so an indicator whose name equals
+        an earlier one ignoring case (``task_Fix`` after ``task_fix``), or a frame
+        column such as ``task_type``, is stored under its name plus ``__`` and its
+        vocabulary position. The feature keeps its own name in every report.
+        """
+        taken = {"task_type"}
+        out = {}
+        for i, (feature, _) in enumerate(self.task_pairs):
+            name = feature if feature.lower() not in taken else f"{feature}__{i}"
+            taken.add(name.lower())
+            out[feature] = name
+        return out
+
+    def column_of(self, feature: str) -> str:
+        return self.column_names.get(feature, feature)
+
     def check_task_features(self) -> None:
         """Refuse indicator names that collide with each other or with the frame's columns."""
         bad = [r["feature"] for r in self.task_vocabulary.where("collides").select("feature").collect()]
@@ -280,7 +300,7 @@ class FeatureBuilder:
         else:
             framed = lookups.task_type_rows(framed, self.table("pr_task_type"))
         framed = encoding.apply_target_rates(framed, self.target_rates, "agent", "task_type")
-        return encoding.one_hot(framed, "task_type", self.task_pairs)
+        return encoding.one_hot(framed, "task_type", [(self.column_of(f), v) for f, v in self.task_pairs])
 
     def model_sets(self) -> dict[str, tuple[list[str], str]]:
         return feature_sets(self.task_features)
