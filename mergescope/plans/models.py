@@ -219,3 +219,61 @@ def per_agent_auc(spark: SparkSession, root: str) -> DataFrame:
     return auc.select("agent", "auc", (F.col("n_pos") / (F.col("n_pos") + F.col("n_neg"))).cast("double").alias("merge_rate"),
                       (F.col("n_pos") + F.col("n_neg")).cast("bigint").alias("n_prs")).orderBy("agent")
 
+
+
+ATTRIBUTION_SETS = ["D_real_churn_time", "F_context_user_agst"]
+
+
+def _attribution_rows(spark: SparkSession, root: str) -> DataFrame:
+    from mergescope.operators import explain
+    from mergescope.plans.evaluation import seeded_sample
+
+    data = model_data(spark, root)
+    sample = seeded_sample(spark, root, n=data.config.sample_size, seed=data.config.seed)
+    # The sample holds at most sample_size ids, a fixed bound, so it is broadcast.
+    ids = F.broadcast(sample.withColumnRenamed("id", "_sid"))
+    parts = []
+    for model in ATTRIBUTION_SETS:
+        cols = data.features(model)
+        fit = fitted(data, model, primary_learner(data.config))
+        rows = data.matrix(cols).join(ids, F.col("id") == F.col("_sid"), "left_semi")
+        n_parts = max(1, min(64, data.config.sample_size // 250))
+        att = explain.attributions(fit, rows.select("id", "features"), partitions=n_parts)
+        values = rows.select(F.col("id").alias("_vid"), vector_to_array_col("features").alias("_x"))
+        names = F.array(*[F.lit(c) for c in cols])
+        long = (att.join(values, att["id"] == values["_vid"]).select(
+            F.lit(model).alias("model"), "id", "base_value", "log_odds",
+            F.posexplode("attributions").alias("_i", "attribution"), "_x")
+            .select("model", "id", names.getItem(F.col("_i")).alias("feature"),
+                    F.col("_x").getItem(F.col("_i")).alias("feature_value"), "attribution", "base_value", "log_odds"))
+        parts.append(long)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def vector_to_array_col(name: str):
+    from pyspark.ml.functions import vector_to_array
+
+    return vector_to_array(F.col(name))
+
+
+def tree_attributions(spark: SparkSession, root: str) -> DataFrame:
+    """Per-row, per-feature log-odds attributions of the set D and F boosters on a seeded sample.
+
+    For each (model, id) the attributions plus ``base_value`` add up to ``log_odds``.
+    """
+    return _attribution_rows(spark, root)
+
+
+def attribution_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Top 20 features per booster (sets D and F) by mean absolute attribution over the sample."""
+    from pyspark.sql import Window
+
+    att = _attribution_rows(spark, root)
+    per = att.groupBy("model", "feature").agg(F.avg(F.abs("attribution")).alias("mean_abs_attribution"))
+    # One row per (model, feature): a small table, so a window per model is bounded.
+    w = Window.partitionBy("model").orderBy(F.desc("mean_abs_attribution"), F.asc("feature"))
+    top = DEFAULT_CONFIG.top_attributions
+    return per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
