@@ -139,8 +139,12 @@ _ABLATIONS: dict[tuple, DataFrame] = {}
 
 def ablation_cv(spark: SparkSession, root: str) -> DataFrame:
     """Fold ROC-AUC of both boosters over the seven nested feature sets (55 rows)."""
-    data = model_data(spark, root)
-    key = (spark.sparkContext.applicationId, root, data.config)
+    return ablation_for(model_data(spark, root))
+
+
+def ablation_for(data: ModelData) -> DataFrame:
+    spark = data.spark
+    key = (spark.sparkContext.applicationId, data.root, data.config)
     if key in _ABLATIONS:
         return _ABLATIONS[key]
     tasks, meta = {}, {}
@@ -168,7 +172,11 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Mean and population std of fold AUCs per feature set, one column pair per booster."""
-    cv = ablation_cv(spark, root)
+    return model_comparison_for(model_data(spark, root))
+
+
+def model_comparison_for(data: ModelData) -> DataFrame:
+    cv = ablation_for(data)
     summary = summarize_folds(cv, keys=["model", "cv_type", "learner"])
     second = second_learner_name()
     gb = summary.where(F.col("learner") == PRIMARY).select("model", "cv_type", F.col("auc_mean").alias("gb_auc_mean"),
@@ -181,7 +189,10 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def baseline_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Majority class and two logistic regressions on the stratified folds: AUC mean and std."""
-    data = model_data(spark, root)
+    return baseline_comparison_for(model_data(spark, root))
+
+
+def baseline_comparison_for(data: ModelData) -> DataFrame:
     parts = {}
     for name, cols in BASELINE_MODELS.items():
         kind = "majority" if name == "majority_class" else "logistic"
@@ -198,7 +209,10 @@ IMPORTANCE_SETS = ["D_real_churn_time", "F_context_user_agst", "G_oracle_agst"]
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Impurity importance in percent of every feature of sets D, F and G, ranked per set."""
-    data = model_data(spark, root)
+    return feature_importance_for(model_data(spark, root))
+
+
+def feature_importance_for(data: ModelData) -> DataFrame:
     rows = []
     for model in IMPORTANCE_SETS:
         cols = data.features(model)
@@ -208,12 +222,15 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
         pct = [float(v) / total * 100.0 if total > 0 else 0.0 for v in imp]
         ranked = sorted(zip(cols, pct), key=lambda t: (-t[1], t[0]))
         rows += [(model, f, v, i + 1) for i, (f, v) in enumerate(ranked)]
-    return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
+    return data.spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
 
 
 def per_agent_auc(spark: SparkSession, root: str) -> DataFrame:
     """In-sample ROC-AUC, merge rate and size per agent from the set D booster, by agent."""
-    data = model_data(spark, root)
+    return per_agent_auc_for(model_data(spark, root))
+
+
+def per_agent_auc_for(data: ModelData) -> DataFrame:
     s = _scores(data, MODEL_SET, primary_learner(data.config)).where(F.col("agent").isNotNull())
     auc = exact_auc(s, "is_merged", "score", ["agent"]).where(F.col("auc").isNotNull())
     return auc.select("agent", "auc", (F.col("n_pos") / (F.col("n_pos") + F.col("n_neg"))).cast("double").alias("merge_rate"),
@@ -224,12 +241,11 @@ def per_agent_auc(spark: SparkSession, root: str) -> DataFrame:
 ATTRIBUTION_SETS = ["D_real_churn_time", "F_context_user_agst"]
 
 
-def _attribution_rows(spark: SparkSession, root: str) -> DataFrame:
+def attribution_rows_for(data: ModelData) -> DataFrame:
     from mergescope.operators import explain
     from mergescope.plans.evaluation import seeded_sample
 
-    data = model_data(spark, root)
-    sample = seeded_sample(spark, root, n=data.config.sample_size, seed=data.config.seed)
+    sample = seeded_sample(data.spark, data.root, n=data.config.sample_size, seed=data.config.seed)
     # The sample holds at most sample_size ids, a fixed bound, so it is broadcast.
     ids = F.broadcast(sample.withColumnRenamed("id", "_sid"))
     parts = []
@@ -264,16 +280,19 @@ def tree_attributions(spark: SparkSession, root: str) -> DataFrame:
 
     For each (model, id) the attributions plus ``base_value`` add up to ``log_odds``.
     """
-    return _attribution_rows(spark, root)
+    return attribution_rows_for(model_data(spark, root))
 
 
 def attribution_summary(spark: SparkSession, root: str) -> DataFrame:
     """Top 20 features per booster (sets D and F) by mean absolute attribution over the sample."""
+    return summarize_attributions(attribution_rows_for(model_data(spark, root)))
+
+
+def summarize_attributions(att: DataFrame, top: int = DEFAULT_CONFIG.top_attributions) -> DataFrame:
+    """(model, feature, mean_abs_attribution, rank) for the top features of each model."""
     from pyspark.sql import Window
 
-    att = _attribution_rows(spark, root)
     per = att.groupBy("model", "feature").agg(F.avg(F.abs("attribution")).alias("mean_abs_attribution"))
     # One row per (model, feature): a small table, so a window per model is bounded.
     w = Window.partitionBy("model").orderBy(F.desc("mean_abs_attribution"), F.asc("feature"))
-    top = DEFAULT_CONFIG.top_attributions
     return per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
