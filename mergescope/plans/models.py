@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import importlib.util
 import threading
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,8 @@ BASELINE_MODELS = {
 
 _LOCK = threading.Lock()
 _FRAMES: dict[tuple, "ModelData"] = {}
-_FITS: dict[tuple, object] = {}
+_FITS: dict[tuple, Future] = {}
+_POOL: ThreadPoolExecutor | None = None
 
 
 def second_learner_name() -> str:
@@ -89,19 +91,35 @@ def second_learner(config: StudyConfig) -> learners.Learner:
     return learners.gbt_from(config.second, name, kind="xgboost" if name == "xgboost" else "gbt")
 
 
+def _fit_pool(size: int) -> ThreadPoolExecutor:
+    global _POOL
+    if _POOL is None:
+        _POOL = ThreadPoolExecutor(max_workers=max(1, size), thread_name_prefix="mergescope-fit")
+    return _POOL
+
+
+def _fit_now(data: ModelData, model: str, learner: learners.Learner):
+    m = data.matrix(data.features(model)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return learner.fit(m, data.n_rows)
+    finally:
+        m.unpersist()
+
+
+def prefetch(data: ModelData, jobs: list[tuple[str, learners.Learner]]) -> None:
+    """Start fitting (model, learner) pairs on every row in the background."""
+    for model, learner in jobs:
+        key = (data.spark.sparkContext.applicationId, data.root, data.config, model, learner)
+        with _LOCK:
+            if key not in _FITS:
+                _FITS[key] = _fit_pool(data.config.parallel_fits).submit(_fit_now, data, model, learner)
+
+
 def fitted(data: ModelData, model: str, learner: learners.Learner):
     """Fit ``learner`` on every row with the features of ``model``, once per session."""
+    prefetch(data, [(model, learner)])
     key = (data.spark.sparkContext.applicationId, data.root, data.config, model, learner)
-    with _LOCK:
-        if key in _FITS:
-            return _FITS[key]
-    cols = data.features(model)
-    m = data.matrix(cols).persist(StorageLevel.MEMORY_AND_DISK)
-    fit = learner.fit(m, data.n_rows)
-    m.unpersist()
-    with _LOCK:
-        _FITS[key] = fit
-    return fit
+    return _FITS[key].result()
 
 
 def _scores(data: ModelData, model: str, learner: learners.Learner) -> DataFrame:
@@ -213,6 +231,7 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_importance_for(data: ModelData) -> DataFrame:
+    prefetch(data, [(m, primary_learner(data.config)) for m in IMPORTANCE_SETS])
     rows = []
     for model in IMPORTANCE_SETS:
         cols = data.features(model)
@@ -245,6 +264,7 @@ def attribution_rows_for(data: ModelData) -> DataFrame:
     from mergescope.operators import explain
     from mergescope.plans.evaluation import seeded_sample
 
+    prefetch(data, [(m, primary_learner(data.config)) for m in ATTRIBUTION_SETS])
     sample = seeded_sample(data.spark, data.root, n=data.config.sample_size, seed=data.config.seed)
     # The sample holds at most sample_size ids, a fixed bound, so it is broadcast.
     ids = F.broadcast(sample.withColumnRenamed("id", "_sid"))
