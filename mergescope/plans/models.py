@@ -280,8 +280,8 @@ def attribution_rows_for(data: ModelData) -> DataFrame:
         long = (att.join(values, att["id"] == values["_vid"]).select(
             F.lit(model).alias("model"), "id", "base_value", "log_odds",
             F.posexplode("attributions").alias("_i", "attribution"), "_x")
-            .select("model", "id", names.getItem(F.col("_i")).alias("feature"),
-                    F.col("_x").getItem(F.col("_i")).alias("feature_value"), "attribution", "base_value", "log_odds"))
+            .select("model", "id", names[F.col("_i")].alias("feature"),
+                    F.col("_x")[F.col("_i")].alias("feature_value"), "attribution", "base_value", "log_odds"))
         parts.append(long)
     out = parts[0]
     for p in parts[1:]:
