@@ -1,5 +1,5 @@
 """Descriptive reports over pull requests: merge rates by agent, task, repository,
-reviewer, weekday and hour, linked issues and merge latency."""
+reviewer, weekday and hour, linked issues, merge latency and time to first review."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mergescope.operators import lookups, rollups
+from mergescope.sources.catalog import MissingInputError, check_columns
 from mergescope.plans.activity import ISSUE_LINK_IDS_SQL
 from mergescope.plans.features import FeatureBuilder
 
@@ -136,6 +137,47 @@ def merge_latency_by_agent(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def first_review_latency_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    """Per agent: how many PRs get a submitted review, how soon, and merge rates with and without one.
+
+    A review counts once it has a submission time; the first review overall and the
+    first by a human account (``user_type = 'User'``) are taken per PR. Hours run from
+    the PR's creation to that first submission (a review dated before its PR gives a
+    negative value, kept as data); PRs without a creation time have no latency.
+    ``share_within_day`` is the share of PRs with a latency whose first review came
+    within 24 hours. Reviews are reduced to one row per PR before meeting the PR rows,
+    and the per-agent totals combine map-side, so a hot agent does not gather its
+    rows in one task.
+    """
+    fb = FeatureBuilder(spark, root)
+    raw = fb.table("pr_reviews")
+    missing = check_columns(raw, "pr_reviews", ("submitted_at", "user_type"))
+    if missing:
+        raise MissingInputError(f"table 'pr_reviews' lacks column(s) for review latency: {', '.join(missing)}")
+    reviews = (raw.where(F.col("pr_id").isNotNull() & F.col("submitted_at").isNotNull())
+               .groupBy("pr_id").agg(F.min("submitted_at").alias("first_review_at"),
+                                     F.min(F.when(F.col("user_type") == "User", F.col("submitted_at")))
+                                     .alias("first_human_review_at")))
+    pr = fb.pull_requests.select("id", "agent", "created_at", "is_merged")
+    j = pr.join(reviews, pr["id"] == reviews["pr_id"], "left")
+    hours = (F.unix_micros("first_review_at") - F.unix_micros("created_at")) / F.lit(3.6e9)
+    human_hours = (F.unix_micros("first_human_review_at") - F.unix_micros("created_at")) / F.lit(3.6e9)
+    reviewed = F.col("first_review_at").isNotNull()
+    per = j.groupBy("agent").agg(
+        F.count(F.lit(1)).alias("n_prs"),
+        F.count_if(reviewed).alias("n_reviewed"),
+        F.avg(hours).cast("double").alias("mean_hours_to_first_review"),
+        F.avg(F.when(hours.isNotNull(), (hours <= 24).cast("int"))).cast("double").alias("share_within_day"),
+        F.count_if(F.col("first_human_review_at").isNotNull()).alias("n_human_reviewed"),
+        F.avg(human_hours).cast("double").alias("mean_hours_to_first_human_review"),
+        F.avg(F.when(reviewed, F.col("is_merged"))).cast("double").alias("merge_rate_reviewed"),
+        F.avg(F.when(~reviewed, F.col("is_merged"))).cast("double").alias("merge_rate_unreviewed"),
+    )
+    return per.select("agent", "n_prs", "n_reviewed", "mean_hours_to_first_review", "share_within_day",
+                      "n_human_reviewed", "mean_hours_to_first_human_review", "merge_rate_reviewed",
+                      "merge_rate_unreviewed")
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns.
 _ONE_TASK_TYPE = """(SELECT p.*, (p.merged_at IS NOT NULL)::INT AS y, COALESCE(t.tt, 'unknown') AS task_type
   FROM pull_request p LEFT JOIN (SELECT id, MIN(type COLLATE "C") AS tt FROM pr_task_type GROUP BY id) t
@@ -212,3 +254,21 @@ SELECT agent, COUNT(*)::BIGINT AS n_merged,
   MAX((epoch_us(merged_at) - epoch_us(created_at)) / 3.6e9) AS max_hours
 FROM pull_request WHERE merged_at IS NOT NULL AND created_at IS NOT NULL GROUP BY agent
 """
+
+FIRST_REVIEW_LATENCY_SQL = """
+WITH rv AS (
+  SELECT pr_id, MIN(submitted_at) AS first_review_at,
+    MIN(submitted_at) FILTER (WHERE user_type = 'User') AS first_human_review_at
+  FROM pr_reviews WHERE pr_id IS NOT NULL AND submitted_at IS NOT NULL GROUP BY pr_id),
+j AS (
+  SELECT p.agent, (p.merged_at IS NOT NULL)::INT AS y, rv.first_review_at IS NOT NULL AS reviewed,
+    (epoch_us(rv.first_review_at) - epoch_us(p.created_at)) / 3.6e9 AS h,
+    rv.first_human_review_at IS NOT NULL AS human,
+    (epoch_us(rv.first_human_review_at) - epoch_us(p.created_at)) / 3.6e9 AS hh
+  FROM pull_request p LEFT JOIN rv ON p.id = rv.pr_id)
+SELECT agent, COUNT(*)::BIGINT AS n_prs, COUNT(*) FILTER (WHERE reviewed)::BIGINT AS n_reviewed,
+  AVG(h) AS mean_hours_to_first_review, AVG(CASE WHEN h IS NOT NULL THEN (h <= 24)::INT END) AS share_within_day,
+  COUNT(*) FILTER (WHERE human)::BIGINT AS n_human_reviewed, AVG(hh) AS mean_hours_to_first_human_review,
+  AVG(CASE WHEN reviewed THEN y END) AS merge_rate_reviewed, AVG(CASE WHEN NOT reviewed THEN y END) AS merge_rate_unreviewed
+FROM j GROUP BY agent
+"""

@@ -135,3 +135,21 @@ def test_fold_summary(spark):
     assert (r["auc_mean"], r["auc_std"]) == (pytest.approx(0.7), pytest.approx(0.1))
     r = metrics.summarize_folds(spark.createDataFrame([(0.6,), (None,)], "auc double")).first()
     assert r["auc_mean"] is None and r["auc_std"] is None
+
+
+def test_review_latency_names_a_missing_column(spark, tmp_path):
+    import os
+
+    from mergescope.plans import reports
+    from mergescope.sources.catalog import MissingInputError
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.01")
+    bad = str(tmp_path / "no-submit-times")
+    for t in ["pull_request", "pr_reviews"]:
+        df = spark.read.parquet(os.path.join(root, f"{t}.parquet"))
+        if t == "pr_reviews":
+            df = df.drop("submitted_at")
+        df.write.parquet(os.path.join(bad, f"{t}.parquet"))
+    with pytest.raises(MissingInputError, match="submitted_at"):
+        reports.first_review_latency_by_agent(spark, bad)
