@@ -146,7 +146,7 @@ def logistic_scores(spark: SparkSession, root: str) -> DataFrame:
     """Merge probability from L2 logistic regression on complexity and recent merge rate."""
     data = model_data(spark, root)
     cols = BASELINE_MODELS["logistic_with_roll_merge_rate"]
-    m = data.matrix(cols).persist(StorageLevel.MEMORY_AND_DISK)
+    m = data.matrix(cols)
     learner = learners.Learner(name="logistic", kind="logistic", max_iter=data.config.logistic_max_iter)
     fit = learner.fit(m, data.n_rows)
     return learners.score(fit, m).select("id", F.col("label").cast("int").alias("is_merged"), "score")
@@ -178,10 +178,17 @@ def ablation_for(data: ModelData) -> DataFrame:
     res = learners.cross_validate_many(tasks, data.config.folds, data.config.parallel_fits)
     labels = spark.createDataFrame([(k, *v) for k, v in meta.items()], "task string, model string, cv_type string, learner string")
     out = _materialize(res.join(labels, "task").select("model", "cv_type", "learner", F.col("fold").cast("int").alias("fold"), "auc"))
+    _release(tasks)
     _ABLATIONS[key] = out
     return out
 
 
+def _release(tasks: dict) -> None:
+    """Unpersist the design matrices of finished cross-validation tasks."""
+    for m in {id(t[0]): t[0] for t in tasks.values()}.values():
+        m.unpersist()
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     """Collect a small result (a few rows per fold) and rebuild it, ending its lineage."""
     rows = df.collect()
@@ -219,6 +226,7 @@ def baseline_comparison_for(data: ModelData) -> DataFrame:
         parts[name] = (m, "fold_time", learner)
     res = learners.cross_validate_many(parts, data.config.folds, data.config.parallel_fits)
     out = _materialize(res.withColumnRenamed("task", "model"))
+    _release(parts)
     return summarize_folds(out, keys=["model"]).select("model", "auc_mean", "auc_std")
 
 
