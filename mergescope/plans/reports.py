@@ -1,5 +1,6 @@
 """Descriptive reports over pull requests: merge rates by agent, task, repository,
-reviewer, weekday and hour, linked issues, merge latency and time to first review."""
+reviewer, weekday and hour, linked issues, merge latency, time to first review and
+timeline events."""
 
 from __future__ import annotations
 
@@ -178,6 +179,30 @@ def first_review_latency_by_agent(spark: SparkSession, root: str) -> DataFrame:
                       "merge_rate_unreviewed")
 
 
+def event_mix_by_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Per timeline event type: how often it occurs and how PRs that have it fare.
+
+    Event text is taken exactly (variants and NULL are their own types). ``n_events``
+    counts rows, repeats included; ``n_prs`` the distinct pull requests with the
+    event; ``merge_rate_with`` and ``mean_events_per_pr`` cover those of them found in
+    the pull-request table (``dataset_summary`` gives the overall rate to compare
+    with). Rows are reduced to one per (pr_id, event) before the
+    label join, and the final grouping by event type combines map-side.
+    """
+    fb = FeatureBuilder(spark, root)
+    pairs = (fb.table("pr_timeline").groupBy("pr_id", "event").agg(F.count(F.lit(1)).alias("n")))
+    pr = fb.pull_requests.select(F.col("id").alias("_id"), "is_merged")
+    j = pairs.join(pr, pairs["pr_id"] == pr["_id"], "left")
+    found = F.col("_id").isNotNull()
+    return j.groupBy("event").agg(
+        F.sum("n").cast("bigint").alias("n_events"),
+        F.count("pr_id").alias("n_prs"),
+        F.count_if(found).alias("n_known_prs"),
+        F.avg(F.when(found, F.col("is_merged"))).cast("double").alias("merge_rate_with"),
+        F.avg(F.when(found, F.col("n"))).cast("double").alias("mean_events_per_pr"),
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns.
 _ONE_TASK_TYPE = """(SELECT p.*, (p.merged_at IS NOT NULL)::INT AS y, COALESCE(t.tt, 'unknown') AS task_type
   FROM pull_request p LEFT JOIN (SELECT id, MIN(type COLLATE "C") AS tt FROM pr_task_type GROUP BY id) t
@@ -272,3 +297,14 @@ SELECT agent, COUNT(*)::BIGINT AS n_prs, COUNT(*) FILTER (WHERE reviewed)::BIGIN
   AVG(CASE WHEN reviewed THEN y END) AS merge_rate_reviewed, AVG(CASE WHEN NOT reviewed THEN y END) AS merge_rate_unreviewed
 FROM j GROUP BY agent
 """
+
+EVENT_MIX_SQL = """
+WITH pairs AS (SELECT pr_id, event, COUNT(*) AS n FROM pr_timeline GROUP BY pr_id, event),
+j AS (SELECT pairs.*, p.id AS pid, (p.merged_at IS NOT NULL)::INT AS y
+      FROM pairs LEFT JOIN pull_request p ON pairs.pr_id = p.id)
+SELECT event, SUM(n)::BIGINT AS n_events, COUNT(pr_id)::BIGINT AS n_prs,
+  COUNT(*) FILTER (WHERE pid IS NOT NULL)::BIGINT AS n_known_prs,
+  AVG(CASE WHEN pid IS NOT NULL THEN y END) AS merge_rate_with,
+  AVG(CASE WHEN pid IS NOT NULL THEN n END) AS mean_events_per_pr
+FROM j GROUP BY event
+"""
