@@ -1,6 +1,6 @@
 """Descriptive reports over pull requests: merge rates by agent, task, repository,
-reviewer, weekday and hour, linked issues, merge latency, time to first review and
-timeline events."""
+reviewer, weekday and hour, linked issues, merge latency, time to first review,
+timeline events and bot comments."""
 
 from __future__ import annotations
 
@@ -203,6 +203,35 @@ def event_mix_by_outcome(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def bot_comment_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Per agent: PRs with bot and with human conversation comments, and merge rates with and without bots.
+
+    A comment is a bot's when ``user_type`` is exactly ``Bot`` and a human's when it is
+    exactly ``User``; blank bodies count, as in ``comment_count``. Comments are reduced
+    to one row per PR before meeting the PR rows, and the per-agent totals combine
+    map-side.
+    """
+    fb = FeatureBuilder(spark, root)
+    comments = fb.table("pr_comments")
+    missing = check_columns(comments, "pr_comments", ("user_type",))
+    if missing:
+        raise MissingInputError("table 'pr_comments' lacks column(s) for bot comments: user_type")
+    per_pr = (comments.where(F.col("pr_id").isNotNull()).groupBy("pr_id")
+              .agg(F.count_if(F.col("user_type") == "Bot").alias("_bot"),
+                   F.count_if(F.col("user_type") == "User").alias("_human")))
+    pr = rollups.attach(fb.pull_requests.select("id", "agent", "is_merged"), per_pr, {"_bot": 0, "_human": 0})
+    bot = F.col("_bot") > 0
+    return pr.groupBy("agent").agg(
+        F.count(F.lit(1)).alias("n_prs"),
+        F.count_if(bot).alias("n_with_bot_comment"),
+        F.count_if(F.col("_human") > 0).alias("n_with_human_comment"),
+        F.sum("_bot").cast("bigint").alias("n_bot_comments"),
+        F.sum("_human").cast("bigint").alias("n_human_comments"),
+        F.avg(F.when(bot, F.col("is_merged"))).cast("double").alias("merge_rate_with_bot"),
+        F.avg(F.when(~bot, F.col("is_merged"))).cast("double").alias("merge_rate_without_bot"),
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns.
 _ONE_TASK_TYPE = """(SELECT p.*, (p.merged_at IS NOT NULL)::INT AS y, COALESCE(t.tt, 'unknown') AS task_type
   FROM pull_request p LEFT JOIN (SELECT id, MIN(type COLLATE "C") AS tt FROM pr_task_type GROUP BY id) t
@@ -308,3 +337,15 @@ SELECT event, SUM(n)::BIGINT AS n_events, COUNT(pr_id)::BIGINT AS n_prs,
   AVG(CASE WHEN pid IS NOT NULL THEN n END) AS mean_events_per_pr
 FROM j GROUP BY event
 """
+
+BOT_COMMENT_EFFECT_SQL = """
+WITH c AS (SELECT pr_id, COUNT(*) FILTER (WHERE user_type = 'Bot') AS b, COUNT(*) FILTER (WHERE user_type = 'User') AS h
+           FROM pr_comments WHERE pr_id IS NOT NULL GROUP BY pr_id),
+j AS (SELECT p.agent, (p.merged_at IS NOT NULL)::INT AS y, COALESCE(c.b, 0) AS b, COALESCE(c.h, 0) AS h
+      FROM pull_request p LEFT JOIN c ON p.id = c.pr_id)
+SELECT agent, COUNT(*)::BIGINT AS n_prs, COUNT(*) FILTER (WHERE b > 0)::BIGINT AS n_with_bot_comment,
+  COUNT(*) FILTER (WHERE h > 0)::BIGINT AS n_with_human_comment, SUM(b)::BIGINT AS n_bot_comments,
+  SUM(h)::BIGINT AS n_human_comments, AVG(CASE WHEN b > 0 THEN y END) AS merge_rate_with_bot,
+  AVG(CASE WHEN b = 0 THEN y END) AS merge_rate_without_bot
+FROM j GROUP BY agent
+"""
