@@ -82,6 +82,37 @@ def model_data(spark: SparkSession, root: str, config: StudyConfig = DEFAULT_CON
         return _FRAMES[key]
 
 
+class BaselineData:
+    """The narrow per-PR frame the baselines read: churn sizes, repository history and
+    the stratified fold, without the sentiment, lookup and task columns of the full
+    model frame. Rows, positions and folds are those of ``ModelData``."""
+
+    def __init__(self, spark: SparkSession, root: str, config: StudyConfig):
+        self.config = config
+        fb = FeatureBuilder(spark, root, config)
+        framed = fold_ops.stratified_folds(fb.history(churn=True), "is_merged", "pos", "merged_before", config.folds)
+        self.frame = framed.withColumnRenamed("fold", "fold_time").persist(StorageLevel.MEMORY_AND_DISK)
+        self.n_rows = self.frame.count()
+
+    def matrix(self, cols: list[str]) -> DataFrame:
+        m = learners.design_matrix(self.frame, cols, "is_merged", ["id", "fold_time"])
+        return learners.size_partitions(m, self.n_rows)
+
+
+_BASELINE_FRAMES: dict[tuple, BaselineData] = {}
+
+
+def baseline_data(spark: SparkSession, root: str, config: StudyConfig = DEFAULT_CONFIG):
+    """The full model frame if this session already built it, else the narrow baseline frame."""
+    key = (spark.sparkContext.applicationId, root, config)
+    with _LOCK:
+        if key in _FRAMES:
+            return _FRAMES[key]
+        if key not in _BASELINE_FRAMES:
+            _BASELINE_FRAMES[key] = BaselineData(spark, root, config)
+        return _BASELINE_FRAMES[key]
+
+
 def primary_learner(config: StudyConfig) -> learners.Learner:
     return learners.gbt_from(config.primary, PRIMARY)
 
@@ -144,7 +175,7 @@ def second_booster_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def logistic_scores(spark: SparkSession, root: str) -> DataFrame:
     """Merge probability from L2 logistic regression on complexity and recent merge rate."""
-    data = model_data(spark, root)
+    data = baseline_data(spark, root)
     cols = BASELINE_MODELS["logistic_with_roll_merge_rate"]
     m = data.matrix(cols)
     learner = learners.Learner(name="logistic", kind="logistic", max_iter=data.config.logistic_max_iter)
@@ -214,10 +245,10 @@ def model_comparison_for(data: ModelData) -> DataFrame:
 
 def baseline_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Majority class and two logistic regressions on the stratified folds: AUC mean and std."""
-    return baseline_comparison_for(model_data(spark, root))
+    return baseline_comparison_for(baseline_data(spark, root))
 
 
-def baseline_comparison_for(data: ModelData) -> DataFrame:
+def baseline_comparison_for(data: "ModelData | BaselineData") -> DataFrame:
     parts = {}
     for name, cols in BASELINE_MODELS.items():
         kind = "majority" if name == "majority_class" else "logistic"

@@ -92,3 +92,13 @@ FROM pull_request p LEFT JOIN pr_task_type t ON p.id = t.id GROUP BY p.agent
 def test_feature_table_counts(spark, folder):
     root = data_dir(folder)
     assert_same(study.feature_table_write(spark, root), duck(root), FEATURE_TABLE_COUNTS_SQL)
+
+
+def test_narrow_baseline_frame_gives_the_same_comparison(spark, data):
+    # ``data`` is the full model frame; the standalone job reads the narrow baseline frame.
+    full = {r["model"]: r for r in models.baseline_comparison_for(data).collect()}
+    narrow = {r["model"]: r for r in models.baseline_comparison(spark, data_dir("sf0.01")).collect()}
+    assert set(full) == set(narrow) == set(models.BASELINE_MODELS)
+    for name, row in full.items():
+        assert narrow[name]["auc_mean"] == pytest.approx(row["auc_mean"], abs=1e-12)
+        assert narrow[name]["auc_std"] == pytest.approx(row["auc_std"], abs=1e-12)
