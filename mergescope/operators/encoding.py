@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 # collected to the driver to name columns, so its size is checked first.
 MAX_CATEGORIES = 1000
 
+# Most rows a fitted rate table may have to be broadcast to the rows it encodes.
+MAX_BROADCAST_RATES = 200_000
+
 
 class VocabularyTooLarge(ValueError):
     """More distinct categories than a one-hot encoding should create."""
@@ -66,11 +70,27 @@ def fit_target_rates(rows: DataFrame, label: str, group: str, sub: str,
     )
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_RATES):
+    """Cache a rate table and return it with a function that hints its joins.
+
+    Rate tables have a row per group (or group and category, or fold), so they are
+    tiny next to the rows they encode, and a join keyed by a handful of groups would
+    send each group's rows to one task. Measured at most ``max_rows`` rows, the table
+    is broadcast and the encoded rows never shuffle; above that a plain join is left
+    to adaptive execution, which splits hot keys. The count also fills the cache, so
+    the table is computed once.
+    """
+    cached = table.persist(StorageLevel.MEMORY_AND_DISK)
+    small = cached.count() <= max_rows
+    return cached, (F.broadcast if small else (lambda side: side))
+
+
 def apply_target_rates(df: DataFrame, rates: DataFrame, group: str, sub: str,
                        group_rate: str = "agent_global_rate", sub_rate: str = "agent_task_rate") -> DataFrame:
     """Encode rows with fitted rates; an unseen (group, sub) takes the group's rate."""
-    g = rates.select(group, group_rate).distinct().withColumnRenamed(group, "_g")
-    p = rates.select(F.col(group).alias("_pg"), F.col(sub).alias("_ps"), F.col(sub_rate).alias("_pr"))
+    rates, hint = broadcast_if_small(rates)
+    g = hint(rates.select(group, group_rate).distinct().withColumnRenamed(group, "_g"))
+    p = hint(rates.select(F.col(group).alias("_pg"), F.col(sub).alias("_ps"), F.col(sub_rate).alias("_pr")))
     out = df.join(g, df[group] == g["_g"], "left").drop("_g")
     out = out.join(p, (out[group] == p["_pg"]) & (out[sub] == p["_ps"]), "left").drop("_pg", "_ps")
     return out.withColumn(sub_rate, F.coalesce(F.col("_pr"), F.col(group_rate))).drop("_pr")
@@ -96,8 +116,10 @@ def out_of_fold_rates(rows: DataFrame, label: str, group: str, sub: str, fold: s
     pf = pf.join(p, [group, sub]).select(
         F.col(group).alias("_g2"), F.col(sub).alias("_t2"), F.col(fold).alias("_f2"),
         F.try_divide((F.col("_ps") - F.col("_s")).cast("double"), (F.col("_pn") - F.col("_n")).cast("double")).alias("_prate"))
-    out = rows.join(gf, (rows[group] == gf["_g1"]) & (rows[fold] == gf["_f1"]), "left")
-    out = out.join(pf, (out[group] == pf["_g2"]) & (out[sub] == pf["_t2"]) & (out[fold] == pf["_f2"]), "left")
+    gf, hint_g = broadcast_if_small(gf)
+    pf, hint_p = broadcast_if_small(pf)
+    out = rows.join(hint_g(gf), (rows[group] == gf["_g1"]) & (rows[fold] == gf["_f1"]), "left")
+    out = out.join(hint_p(pf), (out[group] == pf["_g2"]) & (out[sub] == pf["_t2"]) & (out[fold] == pf["_f2"]), "left")
     return (out.withColumn(group_rate, F.col("_grate"))
             .withColumn(sub_rate, F.coalesce(F.col("_prate"), F.col("_grate")))
             .drop("_g1", "_f1", "_grate", "_g2", "_t2", "_f2", "_prate"))
