@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mergescope.operators.rollups import broadcast_if_small
+
 # Upper bound on the number of one-hot indicator columns. The vocabulary is
 # collected to the driver to name columns, so its size is checked first.
 MAX_CATEGORIES = 1000
 
-# Most rows a fitted rate table may have to be broadcast to the rows it encodes.
-MAX_BROADCAST_RATES = 200_000
-
 
 class VocabularyTooLarge(ValueError):
     """More distinct categories than a one-hot encoding should create."""
@@ -70,24 +68,13 @@ def fit_target_rates(rows: DataFrame, label: str, group: str, sub: str,
     )
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_RATES):
-    """Cache a rate table and return it with a function that hints its joins.
-
-    Rate tables have a row per group (or group and category, or fold), so they are
-    tiny next to the rows they encode, and a join keyed by a handful of groups would
-    send each group's rows to one task. Measured at most ``max_rows`` rows, the table
-    is broadcast and the encoded rows never shuffle; above that a plain join is left
-    to adaptive execution, which splits hot keys. The count also fills the cache, so
-    the table is computed once.
-    """
-    cached = table.persist(StorageLevel.MEMORY_AND_DISK)
-    small = cached.count() <= max_rows
-    return cached, (F.broadcast if small else (lambda side: side))
-
-
 def apply_target_rates(df: DataFrame, rates: DataFrame, group: str, sub: str,
                        group_rate: str = "agent_global_rate", sub_rate: str = "agent_task_rate") -> DataFrame:
-    """Encode rows with fitted rates; an unseen (group, sub) takes the group's rate."""
+    """Encode rows with fitted rates; an unseen (group, sub) takes the group's rate.
+
+    The rate table has a row per group and category, a handful of keys, so it is
+    broadcast after a size check rather than shuffling the encoded rows by group.
+    """
     rates, hint = broadcast_if_small(rates)
     g = hint(rates.select(group, group_rate).distinct().withColumnRenamed(group, "_g"))
     p = hint(rates.select(F.col(group).alias("_pg"), F.col(sub).alias("_ps"), F.col(sub_rate).alias("_pr")))

@@ -8,6 +8,7 @@ millions of rows is combined within each task before the shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +62,25 @@ def row_count(df: DataFrame, out: str, key: str = "pr_id") -> DataFrame:
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(out))
 
 
+# Most rows a keyed side table may have to be broadcast to the rows it is joined to.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
+    """Cache a side table and return it with a function that hints its joins.
+
+    Side tables keyed by a few groups (rates per agent, the repositories a batch
+    touched) are tiny next to the rows they meet, and a shuffle join on such keys
+    would send a hot group's rows to one task. Measured at most ``max_rows`` rows,
+    the table is broadcast and the big side never shuffles; above that a plain join
+    is left to adaptive execution, which splits hot keys. The count also fills the
+    cache, so the table is computed once.
+    """
+    cached = table.persist(StorageLevel.MEMORY_AND_DISK)
+    small = cached.count() <= max_rows
+    return cached, (F.broadcast if small else (lambda side: side))
+
+
 def attach(base: DataFrame, rollup: DataFrame, fill: dict[str, object], base_key: str = "id",
            rollup_key: str = "pr_id") -> DataFrame:
     """Left-join a per-key roll-up onto ``base`` and fill misses.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergescope.operators.ordering import assign_positions, ordered_history
+from mergescope.operators.rollups import broadcast_if_small
 from mergescope.plans.config import DEFAULT_CONFIG
 from mergescope.plans.features import label_of, study_order
 from mergescope.sources import tables
@@ -41,14 +42,17 @@ def apply_arrivals(spark: SparkSession, path: str, arrivals: DataFrame, batch_no
         changed = incoming.select("id", "repo_id", "created_at").unionByName(moved)
     starts = changed.groupBy("repo_id").agg(
         F.min(F.struct(F.col("created_at").isNull().alias("n"), "created_at", "id")).alias("_start"))
-    repo_rows = stored.join(starts, stored["repo_id"].eqNullSafe(starts["repo_id"]), "left_semi")
+    # One row per touched repository: broadcast when small, so a hot repository's
+    # stored rows are not gathered in one task by a shuffle on repo_id.
+    starts, hint = broadcast_if_small(starts)
+    repo_rows = stored.join(hint(starts), stored["repo_id"].eqNullSafe(starts["repo_id"]), "left_semi")
     positioned = assign_positions(repo_rows.select("id", "repo_id", "created_at", label_of().alias("is_merged")),
                                   study_order())
     hist = ordered_history(positioned, "pos", "repo_id", lags={"prev_is_merged": "is_merged"},
                            rolling={"roll_merge_rate": ("is_merged", window)}, keep=["id", "created_at", "is_merged"])
     s = starts.withColumnRenamed("repo_id", "_srepo")
     key = F.struct(F.col("created_at").isNull().alias("n"), "created_at", "id")
-    recomputed = (hist.join(s, hist["repo_id"].eqNullSafe(s["_srepo"]), "inner")
+    recomputed = (hist.join(hint(s), hist["repo_id"].eqNullSafe(s["_srepo"]), "inner")
                   .where(key >= F.col("_start")).select(*HISTORY_COLUMNS))
     recomputed = recomputed.select("id", "repo_id", "created_at", "is_merged",
                                    F.col("prev_is_merged").cast("int").alias("prev_is_merged"), "roll_merge_rate")
