@@ -4,16 +4,20 @@ Every distinct text is scored once: texts are keyed by a SHA-256 digest, reduced
 to one row per digest (the text crosses the network once per map task after
 partial aggregation), scored, and the small (digest, polarity) table is joined back
 to comment rows that carry only the digest. Repeated bot texts make that join
-skewed on a few digests; the comment side is first reduced to (pr_id, digest)
-counts and adaptive execution splits the remaining hot partitions.
+skewed on a few digests, so the comment side is first reduced to (pr_id, digest)
+counts and hot digests are split off: a digest on at least ``HOT_SHARE`` of those
+rows is hot, at most ``1 / HOT_SHARE`` digests can be, and their scores are
+broadcast; the other rows shuffle on digests that are not hot.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +34,11 @@ SCORE_SCHEMA = T.StructType([
 ])
 
 
+# Share of (pr_id, digest) rows that makes a digest hot. At most 1 / HOT_SHARE
+# digests reach it, which bounds the broadcast table of their scores.
+HOT_SHARE = 1e-4
+
+
 def text_key(col: str = "body"):
     """SHA-256 digest of a text, used as its join key."""
     return F.unhex(F.sha2(F.col(col), 256))
@@ -101,12 +110,28 @@ def score_texts(texts: DataFrame, scorer, use_python: bool = False) -> DataFrame
     return texts.select("text_key", "body").mapInArrow(_arrow_scorer(scorer), SCORE_SCHEMA)
 
 
-def comment_polarity(corpus: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per non-null pr_id: mean polarity of its corpus rows (repeats count) and the row count."""
+def comment_polarity(corpus: DataFrame, scores: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
+    """Per non-null pr_id: mean polarity of its corpus rows (repeats count) and the row count.
+
+    Comment rows are reduced to (pr_id, digest) counts, then matched to ``scores``
+    by digest. Digests on at least ``hot_share`` of those rows (at most
+    ``1 / hot_share`` of them) take their scores from a broadcast table; the rest
+    use a shuffle join whose keys are, by construction, not hot.
+    """
     keyed = (corpus.where(F.col("pr_id").isNotNull())
              .select("pr_id", text_key("body").alias("text_key"))
-             .groupBy("pr_id", "text_key").agg(F.count(F.lit(1)).alias("_c")))
-    joined = keyed.join(scores.select("text_key", "polarity"), "text_key", "left")
+             .groupBy("pr_id", "text_key").agg(F.count(F.lit(1)).alias("_c"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    per_digest = keyed.groupBy("text_key").agg(F.count(F.lit(1)).alias("_n"))
+    total = keyed.count()
+    threshold = max(1, math.ceil(total * hot_share))
+    hot = per_digest.where(F.col("_n") >= threshold).select("text_key")
+    polarity = scores.select("text_key", "polarity")
+    hot_scores = polarity.join(F.broadcast(hot), "text_key", "left_semi")
+    hot_rows = (keyed.join(F.broadcast(hot), "text_key", "left_semi")
+                .join(F.broadcast(hot_scores), "text_key", "left"))
+    other_rows = keyed.join(F.broadcast(hot), "text_key", "left_anti").join(polarity, "text_key", "left")
+    joined = hot_rows.unionByName(other_rows)
     return joined.groupBy(F.col("pr_id").alias("id")).agg(
         (F.sum(F.col("polarity") * F.col("_c")) / F.sum("_c")).cast("double").alias("sent_rb"),
         F.sum("_c").cast("bigint").alias("n_comments"),

@@ -49,3 +49,28 @@ def test_python_batches_match_jvm_scoring(spark, folder):
     joined = jvm.join(py, "text_key", "full_outer").collect()
     assert len(joined) == texts.count()
     assert all(r["a"] is not None and r["b"] is not None and abs(r["a"] - r["b"]) < 1e-12 for r in joined)
+
+
+def test_hot_digest_split_matches_brute_force(spark):
+    # Made-up comments: "LGTM" sits on most pull requests, "nit" is hot but has no
+    # score, and a few texts appear once.
+    rows = [("c", pr, "LGTM") for pr in range(40)] + [("c", pr, "LGTM") for pr in range(5)]
+    rows += [("c", pr, "nit") for pr in range(0, 40, 2)]
+    rows += [("c", 1, "looks off"), ("c", 2, "please rebase"), ("c", None, "LGTM"), ("c", 3, "thanks!")]
+    corpus = spark.createDataFrame(rows, "source string, pr_id bigint, body string")
+    texts = {"LGTM": 0.5, "looks off": -0.25, "please rebase": 0.0, "thanks!": 1.0}
+    scores = spark.createDataFrame([(t, p) for t, p in texts.items()], "body string, polarity double").select(
+        scoring.text_key("body").alias("text_key"), "polarity")
+    want = {}
+    for _, pr, body in rows:
+        if pr is not None:
+            want.setdefault(pr, []).append(texts.get(body))
+    for share in (0.2, 1e-4, 1.0):
+        got = {r["id"]: (r["sent_rb"], r["n_comments"]) for r in scoring.comment_polarity(corpus, scores, share).collect()}
+        assert set(got) == set(want)
+        for pr, vals in want.items():
+            known = [v for v in vals if v is not None]
+            # SQL sums skip a missing score, the count does not: sum(known) / len(vals).
+            expect = None if not known else sum(known) / len(vals)
+            assert got[pr][1] == len(vals)
+            assert (got[pr][0] is None and expect is None) or got[pr][0] == pytest.approx(expect)
