@@ -142,6 +142,7 @@ def sentiment_statistics(corpus: DataFrame, per_pr: DataFrame) -> DataFrame:
     """Corpus rows, distinct texts, PRs with sentiment and mean of per-PR means (one row)."""
     c = corpus.agg(F.count(F.lit(1)).alias("raw_comment_rows"),
                    F.count_distinct(text_key("body")).alias("unique_comment_texts"))
-    s = per_pr.agg(F.count_distinct("id").alias("prs_with_sentiment"), F.avg("sent_rb").alias("mean_polarity"))
-    # Both sides are single-row aggregates.
-    return c.withColumn("_one", F.lit(1)).join(s.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    # The per-PR figures are one struct from a scalar subquery beside the corpus row.
+    s = per_pr.select(F.struct(F.count_distinct("id").alias("prs"), F.avg("sent_rb").alias("mean")).alias("s")).scalar()
+    return c.select("raw_comment_rows", "unique_comment_texts", s.getField("prs").alias("prs_with_sentiment"),
+                    s.getField("mean").alias("mean_polarity"))

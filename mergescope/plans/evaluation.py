@@ -107,11 +107,10 @@ def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
     per = framed.groupBy("fold").agg(F.count_if(F.col("is_merged") == 1).alias("p"),
                                      F.count_if(F.col("is_merged") == 0).alias("n"))
     per = _fold_ids(spark, fb.config.folds).join(per, "fold", "left").na.fill(0, ["p", "n"])
-    tot = per.agg(F.sum("p").alias("tp"), F.sum("n").alias("tn")).withColumn("_one", F.lit(1))
-    # ``per`` has one row per fold and ``tot`` one row in all.
-    j = per.withColumn("_one", F.lit(1)).join(tot, "_one")
-    train_p, train_n = F.col("tp") - F.col("p"), F.col("tn") - F.col("n")
-    return j.select(
+    # Label totals over all folds, read as one scalar subquery.
+    tot = per.select(F.struct(F.sum("p").alias("tp"), F.sum("n").alias("tn"))).scalar()
+    train_p, train_n = tot.getField("tp") - F.col("p"), tot.getField("tn") - F.col("n")
+    return per.select(
         "fold",
         F.when(train_p > train_n, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("majority_class"),
         (F.col("p") + F.col("n")).cast("bigint").alias("n_test"),
