@@ -153,3 +153,19 @@ def test_review_latency_names_a_missing_column(spark, tmp_path):
         df.write.parquet(os.path.join(bad, f"{t}.parquet"))
     with pytest.raises(MissingInputError, match="submitted_at"):
         reports.first_review_latency_by_agent(spark, bad)
+
+
+def test_side_tables_are_broadcast_only_under_the_bound(spark):
+    from mergescope.operators.rollups import broadcast_if_small
+
+    rows = spark.createDataFrame([(i, i % 3) for i in range(30)], "id long, agent long")
+    side = spark.createDataFrame([(0, 0.1), (1, 0.2), (2, 0.3)], "agent long, rate double")
+    results = []
+    for bound, hinted in ((3, True), (2, False)):
+        cached, hint = broadcast_if_small(side, max_rows=bound)
+        joined = rows.join(hint(cached), "agent", "left")
+        plan = joined._jdf.queryExecution().logical().toString()
+        assert ("strategy=broadcast" in plan) == hinted
+        results.append(sorted((r["id"], r["rate"]) for r in joined.collect()))
+    assert results[0] == results[1]
+    assert results[0][:3] == [(0, 0.1), (1, 0.2), (2, 0.3)]
