@@ -10,6 +10,7 @@ AUC and attributions from one fit.
 from __future__ import annotations
 
 import importlib.util
+import logging
 import threading
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -22,9 +23,13 @@ from mergescope.operators import learners
 from mergescope.operators.metrics import exact_auc, summarize_folds
 from mergescope.plans.config import DEFAULT_CONFIG, StudyConfig
 from mergescope.plans.features import MODEL_NAMES, TIME_SPLIT, FeatureBuilder
+from mergescope.session import scratch_path
+from mergescope.sources.sinks import write_csv
 
 PRIMARY = "gb"
 SECOND_FALLBACK = "mllib_gbt_deep"
+# What cross-validation fits boosted trees with, one fold per executor task.
+FOLD_BOOSTER = "histogram_boosted_trees"
 MODEL_SET = "D_real_churn_time"
 BASELINE_MODELS = {
     "majority_class": ["complexity_score"],
@@ -32,6 +37,8 @@ BASELINE_MODELS = {
     "logistic_with_roll_merge_rate": ["log_changes", "log_num_files", "complexity_score", "roll_merge_rate"],
 }
 
+log = logging.getLogger(__name__)
+
 _LOCK = threading.Lock()
 _FRAMES: dict[tuple, "ModelData"] = {}
 _FITS: dict[tuple, Future] = {}
@@ -205,10 +212,11 @@ def ablation_for(data: ModelData) -> DataFrame:
         for learner in chosen:
             name = f"{model}/{learner.name}"
             tasks[name] = (m, fold_col, learner)
-            meta[name] = (model, kind, learner.name)
+            role, used = ("gb", FOLD_BOOSTER) if learner.name == PRIMARY else ("xgb", "xgboost" if learner.kind == "xgboost" else FOLD_BOOSTER)
+            meta[name] = (model, kind, role, used)
     res = learners.cross_validate_many(tasks, data.config.folds, data.config.parallel_fits)
-    labels = spark.createDataFrame([(k, *v) for k, v in meta.items()], "task string, model string, cv_type string, learner string")
-    out = _materialize(res.join(labels, "task").select("model", "cv_type", "learner", F.col("fold").cast("int").alias("fold"), "auc"))
+    labels = spark.createDataFrame([(k, *v) for k, v in meta.items()], "task string, model string, cv_type string, learner string, fitted_with string")
+    out = _materialize(res.join(labels, "task").select("model", "cv_type", "learner", "fitted_with", F.col("fold").cast("int").alias("fold"), "auc"))
     _release(tasks)
     _ABLATIONS[key] = out
     return out
@@ -226,18 +234,25 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
+def _reported(table: DataFrame, name: str) -> DataFrame:
+    """Write a small report as CSV with a header to a new folder beside the checkpoints; return its rows."""
+    table = _materialize(table)
+    path = write_csv(table, scratch_path(table.sparkSession, name))
+    log.info("wrote %s", path)
+    return table
+
+
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Mean and population std of fold AUCs per feature set, one column pair per booster."""
-    return model_comparison_for(model_data(spark, root))
+    return _reported(model_comparison_for(model_data(spark, root)), "model-comparison")
 
 
 def model_comparison_for(data: ModelData) -> DataFrame:
     cv = ablation_for(data)
     summary = summarize_folds(cv, keys=["model", "cv_type", "learner"])
-    second = second_learner_name()
     gb = summary.where(F.col("learner") == PRIMARY).select("model", "cv_type", F.col("auc_mean").alias("gb_auc_mean"),
                                                            F.col("auc_std").alias("gb_auc_std"))
-    xg = summary.where(F.col("learner") == second).select("model", F.col("auc_mean").alias("xgb_auc_mean"),
+    xg = summary.where(F.col("learner") == "xgb").select("model", F.col("auc_mean").alias("xgb_auc_mean"),
                                                           F.col("auc_std").alias("xgb_auc_std"))
     return gb.join(xg, "model", "left").select("model", "cv_type", "gb_auc_mean", "gb_auc_std", "xgb_auc_mean",
                                                "xgb_auc_std")
@@ -245,7 +260,7 @@ def model_comparison_for(data: ModelData) -> DataFrame:
 
 def baseline_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Majority class and two logistic regressions on the stratified folds: AUC mean and std."""
-    return baseline_comparison_for(baseline_data(spark, root))
+    return _reported(baseline_comparison_for(baseline_data(spark, root)), "baseline-comparison")
 
 
 def baseline_comparison_for(data: "ModelData | BaselineData") -> DataFrame:
@@ -266,7 +281,10 @@ IMPORTANCE_SETS = ["D_real_churn_time", "F_context_user_agst", "G_oracle_agst"]
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Impurity importance in percent of every feature of sets D, F and G, ranked per set."""
-    return feature_importance_for(model_data(spark, root))
+    found = feature_importance_for(model_data(spark, root))
+    for model in IMPORTANCE_SETS:
+        _reported(found.where(F.col("model") == model), f"feature-importance-{model}")
+    return found
 
 
 def feature_importance_for(data: ModelData) -> DataFrame:
@@ -285,7 +303,7 @@ def feature_importance_for(data: ModelData) -> DataFrame:
 
 def per_agent_auc(spark: SparkSession, root: str) -> DataFrame:
     """In-sample ROC-AUC, merge rate and size per agent from the set D booster, by agent."""
-    return per_agent_auc_for(model_data(spark, root))
+    return _reported(per_agent_auc_for(model_data(spark, root)), "per-agent-auc")
 
 
 def per_agent_auc_for(data: ModelData) -> DataFrame:
