@@ -91,13 +91,19 @@ def log_size(c) -> Column:
     return F.log1p(F.coalesce(_col(c), F.lit(0)).cast("double"))
 
 
+def utc_date(ts) -> Column:
+    """The UTC date of a time, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def day_of_week(ts) -> Column:
-    """0 for Monday through 6 for Sunday, in the session time zone (UTC)."""
-    return F.weekday(_col(ts)).cast("int")
+    """0 for Monday through 6 for Sunday, in UTC."""
+    return F.weekday(utc_date(ts)).cast("int")
 
 
 def hour_of_day(ts) -> Column:
-    return F.hour(_col(ts)).cast("int")
+    """Hour from 0 to 23, in UTC."""
+    return F.floor(F.pmod(F.unix_micros(_col(ts)), F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")
 
 
 def is_weekend(ts) -> Column:

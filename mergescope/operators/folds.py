@@ -69,7 +69,8 @@ def _greedy_group_folds(groups: list[tuple[object, int, int]], k: int) -> dict[o
 
     Groups are visited by descending spread of their two label counts, ties by name
     with a NULL name last. Each goes to the fold minimising the mean over labels of
-    the population std, across folds, of the fold's share of that label; near-ties
+    the population std, across folds, of the fold's share of that label (labels that
+    no row has are left out); near-ties
     (within 1e-8 + 1e-5 x best) go to the fold with fewer rows.
     """
     totals = [sum(g[1] for g in groups), sum(g[2] for g in groups)]
@@ -80,12 +81,11 @@ def _greedy_group_folds(groups: list[tuple[object, int, int]], k: int) -> dict[o
         parts = []
         for lab in (0, 1):
             if totals[lab] == 0:
-                parts.append(float("nan"))
                 continue
             shares = [fc[lab] / totals[lab] for fc in fold_counts]
             mean = sum(shares) / k
             parts.append(math.sqrt(sum((s - mean) ** 2 for s in shares) / k))
-        return sum(parts) / len(parts)
+        return sum(parts) / max(1, len(parts))
 
     placed: dict[object, int] = {}
     for name, c0, c1 in order:

@@ -94,21 +94,15 @@ def attach(base: DataFrame, rollup: DataFrame, fill: dict[str, object], base_key
     ])
 
 
-def approx_distinct_files(details: DataFrame, rsd: float = 0.01, key: str = "pr_id",
+def approx_distinct_files(details: DataFrame, log2_registers: int = 14, key: str = "pr_id",
                           filename: str = "filename") -> DataFrame:
-    """Row count and a HyperLogLog++ estimate of distinct file names per pull request.
+    """Row count and a HyperLogLog estimate of distinct file names per pull request.
 
-    With ``rsd`` = 0.01 the relative standard deviation is 1%, so 5% is five
-    standard deviations; small sets are counted exactly by the sketch's sparse
-    encoding. Sketches merge map-side, so one huge pull request costs one small
-    sketch per task.
+    Small sets are counted exactly by the sketch; at 2**14 registers the relative
+    standard deviation of large ones is under 1%, so 5% is over five of them.
+    Sketches merge map-side, so one huge pull request costs one small sketch per task.
     """
     return details.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(F.col(filename), rsd).cast("double").alias("num_files_estimate"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(filename), log2_registers)), F.lit(0)).cast("double").alias("num_files_estimate"),
     )
-
-
-def flags_over(counts: dict[str, str]) -> list[Column]:
-    """0/1 flags ``name = (count_col > 0)``."""
-    return [flag(F.col(c) > 0).alias(name) for name, c in counts.items()]

@@ -133,7 +133,7 @@ def comment_polarity(corpus: DataFrame, scores: DataFrame, hot_share: float = HO
     other_rows = keyed.join(F.broadcast(hot), "text_key", "left_anti").join(polarity, "text_key", "left")
     joined = hot_rows.unionByName(other_rows)
     return joined.groupBy(F.col("pr_id").alias("id")).agg(
-        (F.sum(F.col("polarity") * F.col("_c")) / F.sum("_c")).cast("double").alias("sent_rb"),
+        F.try_divide(F.sum(F.col("polarity") * F.col("_c")), F.sum(F.when(F.col("polarity").isNotNull(), F.col("_c")))).cast("double").alias("sent_rb"),
         F.sum("_c").cast("bigint").alias("n_comments"),
     )
 

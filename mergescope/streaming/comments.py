@@ -70,18 +70,13 @@ def comment_sentiment_stream(spark: SparkSession, sources: dict[str, str], table
 def streaming_comment_sentiment(spark: SparkSession, root: str, scorer=None) -> DataFrame:
     """Mean comment polarity per pr_id, kept current while both comment tables stream in."""
     from mergescope.session import scratch_path
-    from mergescope.sources.catalog import OPTIONAL_COLUMNS, check_columns
+    from mergescope.sources.catalog import optional_table
 
     base = scratch_path(spark, "comment-sentiment")
     r = root.rstrip("/")
     sources = {"pr_comments": f"{r}/pr_comments.parquet"}
     inline = f"{r}/pr_review_comments_v2.parquet"
-    try:
-        ok = not check_columns(spark.read.parquet(inline), "pr_review_comments_v2",
-                               OPTIONAL_COLUMNS["pr_review_comments_v2"])
-    except Exception:
-        ok = False
-    if ok:
+    if optional_table(spark, root, "pr_review_comments_v2") is not None:
         sources["pr_review_comments_v2"] = inline
     return comment_sentiment_stream(spark, sources, f"{base}/table", f"{base}/checkpoint", scorer)
 

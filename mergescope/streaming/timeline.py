@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mergescope.functions.columns import utc_date
 from mergescope.sources import tables
 
 
@@ -64,7 +65,7 @@ def daily_event_counts(spark: SparkSession, source: str, table: str, checkpoint:
     """
     schema = schema or spark.read.parquet(source).schema
     events = stream_source(spark, source, schema)
-    pairs = (events.groupBy(F.to_date("created_at").alias("day"), "event", "pr_id")
+    pairs = (events.groupBy(utc_date("created_at").alias("day"), "event", "pr_id")
              .agg(F.count(F.lit(1)).alias("n")))
     pairs_path = f"{table.rstrip('/')}/pairs"
     daily_path = f"{table.rstrip('/')}/daily"

@@ -169,3 +169,32 @@ def test_side_tables_are_broadcast_only_under_the_bound(spark):
         results.append(sorted((r["id"], r["rate"]) for r in joined.collect()))
     assert results[0] == results[1]
     assert results[0][:3] == [(0, 0.1), (1, 0.2), (2, 0.3)]
+
+
+def test_calendar_fields_are_in_utc_in_any_session(spark):
+    from mergescope.functions.columns import day_of_week, hour_of_day, is_weekend
+
+    times = spark.createDataFrame([(0,), (1_736_640_000,), (-1,)], "at bigint").selectExpr("timestamp_seconds(at) as at")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [tuple(r) for r in times.select(day_of_week("at"), hour_of_day("at"), is_weekend("at")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    # Thursday 1970-01-01 00:00, Sunday 2025-01-12 00:00 and Wednesday 1969-12-31 23:59.
+    assert got == [(3, 0, 0), (6, 0, 1), (2, 23, 0)]
+
+
+def test_groups_with_one_label_spread_over_all_folds():
+    from mergescope.operators.folds import _greedy_group_folds
+
+    assert sorted(_greedy_group_folds([(name, 10, 0) for name in "abcde"], 5).values()) == [0, 1, 2, 3, 4]
+
+
+def test_distinct_files_are_estimated_within_five_percent(spark):
+    from mergescope.operators.rollups import approx_distinct_files
+
+    sizes = spark.createDataFrame([(i, n) for i, n in enumerate([1, 2, 10, 100, 1000, 20_000])], "pr_id bigint, n int")
+    files = sizes.selectExpr("pr_id", "n", "explode(sequence(1, n)) as k").selectExpr("pr_id", "n", "concat('src/f', k) as filename")
+    got = approx_distinct_files(files.select("pr_id", "filename")).join(sizes, "pr_id").collect()
+    assert len(got) == 6 and all(abs(r["num_files_estimate"] - r["n"]) <= 0.05 * r["n"] for r in got)

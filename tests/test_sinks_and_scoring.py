@@ -70,7 +70,7 @@ def test_hot_digest_split_matches_brute_force(spark):
         assert set(got) == set(want)
         for pr, vals in want.items():
             known = [v for v in vals if v is not None]
-            # SQL sums skip a missing score, the count does not: sum(known) / len(vals).
-            expect = None if not known else sum(known) / len(vals)
+            # SQL sums skip a missing score, the count does not: sum(known) / len(known).
+            expect = None if not known else sum(known) / len(known)
             assert got[pr][1] == len(vals)
             assert (got[pr][0] is None and expect is None) or got[pr][0] == pytest.approx(expect)
