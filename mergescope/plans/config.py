@@ -35,7 +35,7 @@ class StudyConfig:
     logistic_max_iter: int = 1000
     top_attributions: int = 20
     # How many fits run at once. Each boosting iteration is a few small Spark jobs,
-    # so throughput comes from interleaving fits; 16 was the best measured locally.
+    # so throughput comes from interleaving fits.
     parallel_fits: int = 16
 
 
