@@ -47,17 +47,16 @@ def lenient_long(c, dtype: T.DataType | None = None) -> Column:
 def lenient_timestamp(c, dtype: T.DataType | None = None) -> Column:
     """Parse a time leniently: text that is not a valid time becomes NULL.
 
-    TIMESTAMP columns pass through; TIMESTAMP_NTZ is read as UTC wall time.
+    TIMESTAMP columns pass through. Dates, TIMESTAMP_NTZ and text without an offset
+    are read as UTC wall time, whatever the session's time zone.
     """
     col = _col(c)
     if isinstance(dtype, T.TimestampType):
         return col
-    if isinstance(dtype, T.TimestampNTZType):
-        return col.cast("timestamp")
-    if isinstance(dtype, T.DateType):
-        return col.cast("timestamp")
     text = F.regexp_replace(col.cast("string"), EDGE_SPACE, "")
-    return F.try_to_timestamp(text)
+    # Text that has an offset already is no valid time with a second one.
+    return F.coalesce(F.try_to_timestamp(F.concat(text, F.lit("+00:00"))),
+                      F.try_to_timestamp(F.concat(text, F.lit(" 00:00:00+00:00"))), F.try_to_timestamp(text))
 
 
 def flag(cond: Column) -> Column:

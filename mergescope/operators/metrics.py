@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from mergescope.operators.ordering import assign_positions
 
-AUC_COLUMNS = ("n_pos", "n_neg", "auc")
-
 
 def exact_auc(df: DataFrame, label: str, score: str, keys: list[str] | None = None) -> DataFrame:
     """Exact ROC-AUC per key, ties counted half; NULL when a key lacks a label.

@@ -88,10 +88,14 @@ def assign_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
     return out.drop(*drop)
 
 
+# Rows per stretch of positions that one window task may hold.
+STRETCH = 100_000
+
+
 def ordered_history(df: DataFrame, pos_col: str, group_col: str,
                     lags: dict[str, str] | None = None,
                     rolling: dict[str, tuple[str, int]] | None = None,
-                    keep: list[str] | None = None) -> DataFrame:
+                    keep: list[str] | None = None, stretch: int = STRETCH) -> DataFrame:
     """Values of the preceding rows of the same group, along a position column.
 
     Rows of a group must occupy consecutive positions (the order starts with the
@@ -101,40 +105,25 @@ def ordered_history(df: DataFrame, pos_col: str, group_col: str,
     row itself. Rows without a predecessor, and rows whose group is NULL, get 0.
     ``_has_prev`` tells whether a previous row of the group exists.
 
-    Each row sends its values to the next ``w`` positions and one aggregation by
-    target position collects them, so a group of any size is spread over all tasks
-    (a window partitioned by the group would put a large group in one task).
+    A window over a whole group would put a large group in one task. Here positions
+    are cut into stretches, and the last few rows of each stretch are also sent to
+    the next one, so that its first rows see their predecessors; windows then run
+    per stretch and group, and every other row is moved once.
     """
     lags = lags or {}
     rolling = rolling or {}
     keep = [c for c in (keep or []) if c not in (pos_col, group_col)]
     depth = max([1] + [w for _, w in rolling.values()])
-    sources = sorted({*lags.values(), *(c for c, _ in rolling.values())})
-
-    k = F.col("_k")
-    sent = df.select(
-        F.col(pos_col), F.col(group_col),
-        *[F.col(c).alias(f"_s_{c}") for c in sources],
-        *[F.col(c).alias(f"_keep_{c}") for c in keep],
-        F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("_k"),
-    ).select(
-        (F.col(pos_col) + k).alias("_target"), F.col(group_col), k,
-        *[F.col(f"_s_{c}") for c in sources],
-        *[F.when(k == 0, F.col(f"_keep_{c}")).alias(f"_keep_{c}") for c in keep],
-    )
-    aggs = [F.max(F.when(k == 0, F.lit(1))).alias("_own"),
-            F.max(F.when(k == 1, F.lit(1))).alias("_prev")]
-    aggs += [F.max(F.when(k == 1, F.col(f"_s_{c}"))).alias(f"_lag_{name}") for name, c in lags.items()]
-    aggs += [F.avg(F.when((k >= 1) & (k <= w), F.col(f"_s_{c}"))).alias(f"_roll_{name}")
-             for name, (c, w) in rolling.items()]
-    aggs += [F.min_by(F.col(f"_keep_{c}"), k).alias(c) for c in keep]
-    got = sent.groupBy("_target", group_col).agg(*aggs).where(F.col("_own") == 1)
-
-    valid = F.col(group_col).isNotNull() & (F.col("_prev") == 1)
-    out_cols = [F.col("_target").alias(pos_col), F.col(group_col)]
-    out_cols += [F.col(c) for c in keep]
-    out_cols.append(F.coalesce(valid, F.lit(False)).alias("_has_prev"))
-    out_cols += [F.when(valid, F.coalesce(F.col(f"_lag_{n}"), F.lit(0))).otherwise(F.lit(0)).alias(n) for n in lags]
-    out_cols += [F.when(valid, F.coalesce(F.col(f"_roll_{n}"), F.lit(0.0))).otherwise(F.lit(0.0)).cast("double").alias(n)
-                 for n in rolling]
-    return got.select(*out_cols)
+    own = F.floor(F.col(pos_col) / F.lit(stretch))
+    near_end = F.col(pos_col) % F.lit(stretch) >= F.lit(stretch - depth)
+    spread = df.withColumn("_stretch", F.explode(F.when(near_end, F.array(own, own + 1)).otherwise(F.array(own))))
+
+    along = Window.partitionBy("_stretch", group_col).orderBy(pos_col)
+    known = F.col(group_col).isNotNull()
+    out_cols = [F.col(pos_col), F.col(group_col), *[F.col(c) for c in keep], F.col("_stretch")]
+    out_cols.append((known & F.lag(F.lit(1)).over(along).isNotNull()).alias("_has_prev"))
+    out_cols += [F.when(known, F.coalesce(F.lag(c).over(along), F.lit(0))).otherwise(F.lit(0)).alias(name)
+                 for name, c in lags.items()]
+    out_cols += [F.when(known, F.coalesce(F.avg(c).over(along.rowsBetween(-w, -1)), F.lit(0.0))).otherwise(F.lit(0.0))
+                 .cast("double").alias(name) for name, (c, w) in rolling.items()]
+    return spread.select(*out_cols).where(F.col("_stretch") == own).drop("_stretch")

@@ -123,8 +123,19 @@ class FeatureBuilder:
 
     @cached_property
     def spine(self) -> DataFrame:
-        """Pull requests positioned in study order, with merged PRs before each row."""
-        return assign_positions(self.pull_requests, study_order(), pos_col="pos",
+        """Pull requests positioned in study order, with merged PRs before each row.
+
+        Only keys, times and the label are read and kept, never titles or bodies.
+        """
+        return self._positioned(self.pull_requests.select("id", "repo_id", "agent", "created_at", "is_merged"))
+
+    @cached_property
+    def full_spine(self) -> DataFrame:
+        """The spine with the author and the text and calendar fields of every pull request."""
+        return self._positioned(self.pull_requests.drop("merged_at"))
+
+    def _positioned(self, pull_requests: DataFrame) -> DataFrame:
+        return assign_positions(pull_requests, study_order(), pos_col="pos",
                                 prefix_sums={"merged_before": F.col("is_merged")})
 
     # -- roll-ups -----------------------------------------------------------------
@@ -203,15 +214,16 @@ class FeatureBuilder:
             out = rollups.attach(out, s, {"sent_rb": 0.0}, rollup_key="id")
         return out
 
-    def history(self, churn=False, reviews=False, requests=False, sentiment=False, **more) -> DataFrame:
-        """Spine plus roll-ups plus the within-repository history columns.
+    def history(self, churn=False, reviews=False, requests=False, sentiment=False, full=False,
+                **more) -> DataFrame:
+        """Spine (``full_spine`` if ``full``) plus roll-ups plus the within-repository history columns.
 
         Always adds prev_is_merged and roll_merge_rate; with the matching roll-ups,
         also delta_complexity, prev_reviewer_cnt, event_review_requested,
         prev_sentiment and roll_sentiment.
         """
         w = self.config.rolling_window
-        base = self.with_rollups(self.spine, churn=churn, reviews=reviews, requests=requests,
+        base = self.with_rollups(self.full_spine if full else self.spine, churn=churn, reviews=reviews, requests=requests,
                                  sentiment=sentiment, **more)
         lags = {"prev_is_merged": "is_merged"}
         rolling = {"roll_merge_rate": ("is_merged", w)}
@@ -273,12 +285,6 @@ class FeatureBuilder:
     def column_of(self, feature: str) -> str:
         return self.column_names.get(feature, feature)
 
-    def check_task_features(self) -> None:
-        """Refuse indicator names that collide with each other or with the frame's columns."""
-        bad = [r["feature"] for r in self.task_vocabulary.where("collides").select("feature").collect()]
-        if bad:
-            raise ValueError(f"task indicator names collide: {sorted(bad)}")
-
     @cached_property
     def target_rates(self) -> DataFrame:
         return encoding.fit_target_rates(self.task_rows, "is_merged", "agent", "task_type")
@@ -292,7 +298,7 @@ class FeatureBuilder:
         row, as a plain left match would give.
         """
         hist = self.history(churn=True, commits=True, reviews=True, requests=True, links=True,
-                            comments=True, sentiment=True)
+                            comments=True, sentiment=True, full=True)
         framed = lookups.repository_lookup(hist, self.table("repository"))
         framed = lookups.author_lookup(framed, self.table("user_profile"))
         if per_pr:

@@ -81,17 +81,23 @@ class TableSource:
         return [f"{base}/{name}.parquet", f"{base}/{name}"]
 
 
-def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table as stored. Raises MissingInputError naming the table."""
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where one table is stored. Raises MissingInputError naming the table."""
     last_error: Exception | None = None
     for path in TableSource(root).candidates(name):
         try:
-            return spark.read.parquet(path)
+            spark.read.parquet(path)
+            return path
         except AnalysisException as err:
             last_error = err
     raise MissingInputError(f"table {name!r} not found under {root!r}") from last_error
 
 
+def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one table as stored. Raises MissingInputError naming the table."""
+    return spark.read.parquet(table_path(spark, root, name))
+
+
 def check_columns(df: DataFrame, name: str, required: tuple[str, ...]) -> list[str]:
     """Return the required columns that ``df`` lacks."""
     present = set(df.columns)

@@ -1,64 +1,82 @@
-"""Keyed tables stored as Parquet versions, updated by upsert.
-
-A table is a folder of versions ``<path>/version=<n>/``; Spark's partition discovery
-exposes ``version`` as a column, and a reader keeps the highest one. Writing
-version n replaces rows whose key appears in the update and keeps the others from
-the newest version below n. Because version n is derived only from versions below
-it, writing the same update as version n again gives the same table: a micro-batch
-or a batch of arrivals that is rerun after a failure is applied exactly once.
-Spark's output committer makes each version appear whole or not at all.
+"""Tables stored as numbered Parquet batches, each written once.
+
+A batch is a folder ``<path>/batch-<number>-<random>``. It counts from the moment Spark's
+committer has put ``_SUCCESS`` beside its files, so readers never see half a batch. What a
+failed attempt left is ignored, and a batch that is already there is not written again: a
+micro-batch or a batch of arrivals that is rerun after a failure is applied exactly once.
+Nothing is overwritten or deleted.
+
+Two kinds of tables are built on this. In a versioned table, each batch holds the whole
+table (``latest``, ``upsert``). In a table of parts, each batch holds only its own rows, and
+``combine`` brings the rows of one key together on reading (``add_part``, ``read_parts``), so
+that writing a batch costs as much as the batch is large.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-VERSION = "version"
+# After so many parts, they are combined into a snapshot, which readers take in their place.
+PARTS_PER_SNAPSHOT = 50
 
 
-def read_versions(spark: SparkSession, path: str) -> DataFrame | None:
-    """All stored versions with their ``version`` column, or None if there are none."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def complete_batches(spark: SparkSession, path: str, below: int | None = None) -> dict[int, str]:
+    """Folders of the complete batches under ``path`` by number, ascending."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch-*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = sorted(status.getPath().getParent().toString() for status in found)
+    batches = {int(folder.rsplit("/", 1)[1].split("-")[1]): folder for folder in folders}
+    return {number: batches[number] for number in sorted(batches) if below is None or number < below}
+
+
+def write_batch(rows: DataFrame, path: str, number: int) -> DataFrame:
+    """Write ``rows`` as batch ``number`` unless that is there already; return what is stored."""
+    spark = rows.sparkSession
+    folder = complete_batches(spark, path).get(number)
+    if folder is None:
+        folder = f"{path.rstrip('/')}/batch-{number}-{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def latest(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
-    """The newest version (optionally the newest below ``below``), without the version column."""
-    allv = read_versions(spark, path)
-    if allv is None or VERSION not in allv.columns:
-        return None
-    if below is not None:
-        allv = allv.where(F.col(VERSION) < below)
-    top = allv.select(VERSION).distinct().agg(F.max(VERSION)).collect()[0][0]
-    if top is None:
-        return None
-    return allv.where(F.col(VERSION) == F.lit(top)).drop(VERSION)
-
-
-def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], version: int,
-           merge=None) -> DataFrame:
-    """Write version ``version``: the newest earlier version with ``updates`` applied by key.
-
-    ``merge(old, updates)`` may combine an update with the stored row of the same
-    key (for example adding counts); by default the update replaces the row. Keys
-    match NULL-safely. Returns the written version.
+    """The newest version of a table (optionally the newest below ``below``), or None."""
+    batches = complete_batches(spark, path, below)
+    return spark.read.parquet(batches[max(batches)]) if batches else None
+
+
+def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], version: int) -> DataFrame:
+    """Write version ``version``: the newest earlier version, with ``updates`` in place of rows of the same key.
+
+    Keys match NULL-safely. Returns the written version.
     """
     base = latest(spark, path, below=version)
     if base is None:
-        new = updates
-    else:
-        if merge is not None:
-            updates = merge(base, updates)
-        cond = None
-        for k in keys:
-            c = base[k].eqNullSafe(updates[k])
-            cond = c if cond is None else cond & c
-        kept = base.join(updates.select(*keys), cond, "left_anti")
-        new = kept.unionByName(updates.select(*base.columns))
-    target = f"{path.rstrip('/')}/{VERSION}={version}"
-    new.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+        return write_batch(updates, path, version)
+    cond = None
+    for k in keys:
+        c = base[k].eqNullSafe(updates[k])
+        cond = c if cond is None else cond & c
+    kept = base.join(updates.select(*keys), cond, "left_anti")
+    return write_batch(kept.unionByName(updates.select(*base.columns)), path, version)
+
+
+def read_parts(spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame],
+               below: int | None = None) -> DataFrame | None:
+    """The rows of all parts (optionally of those below ``below``), combined by key, or None."""
+    snapshots = complete_batches(spark, f"{path.rstrip('/')}/snapshots", below)
+    covered = max(snapshots, default=-1)
+    folders = [folder for number, folder in complete_batches(spark, path, below).items() if number > covered]
+    folders += [snapshots[covered]] if snapshots else []
+    return combine(spark.read.parquet(*folders)) if folders else None
+
+
+def add_part(rows: DataFrame, path: str, number: int, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store ``rows`` as part ``number``; return them as stored."""
+    stored = write_batch(rows, path, number)
+    if (number + 1) % PARTS_PER_SNAPSHOT == 0:
+        write_batch(read_parts(rows.sparkSession, path, combine, below=number + 1), f"{path.rstrip('/')}/snapshots", number)
+    return stored

@@ -2,90 +2,82 @@
 
 Both comment tables are read as file streams with their declared schemas. Each
 micro-batch keeps the scoreable bodies, scores only texts that no earlier batch
-scored (an anti-join against the stored score table), adds them to that table,
-and merges per-PR polarity sums and counts into the per-PR table, so sent_rb =
-sum / count stays current. Both tables are versioned by micro-batch id, which
+scored, and stores those scores and its own polarity sums per pull request as parts
+of two tables (``mergescope.sources.tables``). Parts carry the micro-batch id, which
 makes a rerun batch after a restart count once.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergescope.functions.columns import has_non_space
+from mergescope.functions.columns import has_non_space, lenient_long
 from mergescope.functions.scorers import LengthScorer
 from mergescope.operators import scoring
+from mergescope.plans.sentiment import MEAN_COMMENT_POLARITY_SQL
+from mergescope.session import scratch_path
 from mergescope.sources import tables
-from mergescope.streaming.timeline import current, run_to_end, stream_source
+from mergescope.sources.catalog import optional_table, table_path
+from mergescope.streaming.timeline import current, run_batches, stream_source
 
 
-def _add_counts(old: DataFrame, upd: DataFrame) -> DataFrame:
-    o = old.select(F.col("id").alias("_oid"), F.col("pol_sum").alias("_os"), F.col("n_comments").alias("_on"))
-    j = upd.join(o, upd["id"] == o["_oid"], "left")
-    return j.select("id", (F.col("pol_sum") + F.coalesce("_os", F.lit(0.0))).alias("pol_sum"),
-                    (F.col("n_comments") + F.coalesce("_on", F.lit(0))).cast("bigint").alias("n_comments"))
+def _all_scores(parts: DataFrame) -> DataFrame:
+    """Every text is scored in one batch only, so there is nothing to combine."""
+    return parts
 
 
-def comment_sentiment_stream(spark: SparkSession, sources: dict[str, str], table: str, checkpoint: str,
+def _add_polarity(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("id").agg(F.sum("pol_sum").alias("pol_sum"), F.sum("n_scored").cast("bigint").alias("n_scored"),
+                                   F.sum("n_comments").cast("bigint").alias("n_comments"))
+
+
+def comment_sentiment_stream(spark: SparkSession, sources: list[str], table: str, checkpoint: str,
                              scorer=None) -> DataFrame:
-    """Run the stream over ``sources`` (name -> path) until input is consumed.
+    """Run the stream over the comment tables at ``sources`` until input is consumed.
 
     Returns (id, sent_rb, n_comments) for every non-null pr_id seen.
     """
     scorer = scorer or LengthScorer()
-    streams = []
-    for name, path in sources.items():
+    rows = None
+    for path in sources:
         schema = spark.read.parquet(path).schema
-        s = stream_source(spark, path, schema).select(F.col("pr_id").cast("bigint").alias("pr_id"), "body")
-        streams.append(s)
-    rows = streams[0]
-    for s in streams[1:]:
-        rows = rows.unionByName(s)
-    rows = rows.where(has_non_space("body"))
+        stream = stream_source(spark, path, schema).select(
+            lenient_long("pr_id", schema["pr_id"].dataType).alias("pr_id"), "body").where(has_non_space("body"))
+        rows = stream if rows is None else rows.unionByName(stream)
     scores_path = f"{table.rstrip('/')}/text_scores"
     per_pr_path = f"{table.rstrip('/')}/per_pr"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        keyed = batch.select("pr_id", "body", scoring.text_key("body").alias("text_key"))
+        keyed = batch.select("pr_id", "body", scoring.text_key("body").alias("text_key")).persist(StorageLevel.MEMORY_AND_DISK)
         texts = keyed.groupBy("text_key").agg(F.first("body").alias("body"))
-        known = tables.latest(s, scores_path, below=batch_id)
+        known = tables.read_parts(s, scores_path, _all_scores, below=batch_id)
         fresh = texts if known is None else texts.join(known.select("text_key"), "text_key", "left_anti")
-        new_scores = scoring.score_texts(fresh, scorer).select("text_key", "polarity")
-        stored = tables.upsert(s, scores_path, new_scores, ["text_key"], batch_id)
-        contrib = (keyed.where(F.col("pr_id").isNotNull())
-                   .join(stored, "text_key", "left")
-                   .groupBy(F.col("pr_id").alias("id"))
-                   .agg(F.sum("polarity").alias("pol_sum"), F.count(F.lit(1)).cast("bigint").alias("n_comments")))
-        tables.upsert(s, per_pr_path, contrib, ["id"], batch_id, merge=_add_counts)
+        new = tables.add_part(scoring.score_texts(fresh, scorer).select("text_key", "polarity"), scores_path, batch_id, _all_scores)
+        scores = new if known is None else known.unionByName(new)
+        sums = (keyed.where(F.col("pr_id").isNotNull()).groupBy("pr_id", "text_key").agg(F.count(F.lit(1)).alias("n"))
+                .join(scores, "text_key", "left").groupBy(F.col("pr_id").alias("id"))
+                .agg(F.sum(F.col("polarity") * F.col("n")).alias("pol_sum"),
+                     F.sum(F.when(F.col("polarity").isNotNull(), F.col("n"))).alias("n_scored"),
+                     F.sum("n").alias("n_comments")))
+        tables.add_part(sums, per_pr_path, batch_id, _add_polarity)
+        keyed.unpersist()
 
-    q = (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    run_to_end(q)
-    out = current(spark, per_pr_path, "id bigint, pol_sum double, n_comments bigint")
-    return out.select("id", (F.col("pol_sum") / F.col("n_comments")).cast("double").alias("sent_rb"), "n_comments")
+    run_batches(rows, checkpoint, write)
+    out = current(spark, per_pr_path, _add_polarity, "id bigint, pol_sum double, n_scored bigint, n_comments bigint")
+    return out.select("id", F.try_divide("pol_sum", "n_scored").cast("double").alias("sent_rb"), "n_comments")
 
 
 def streaming_comment_sentiment(spark: SparkSession, root: str, scorer=None) -> DataFrame:
     """Mean comment polarity per pr_id, kept current while both comment tables stream in."""
-    from mergescope.session import scratch_path
-    from mergescope.sources.catalog import optional_table
-
     base = scratch_path(spark, "comment-sentiment")
-    r = root.rstrip("/")
-    sources = {"pr_comments": f"{r}/pr_comments.parquet"}
-    inline = f"{r}/pr_review_comments_v2.parquet"
+    sources = [table_path(spark, root, "pr_comments")]
     if optional_table(spark, root, "pr_review_comments_v2") is not None:
-        sources["pr_review_comments_v2"] = inline
+        sources.append(table_path(spark, root, "pr_review_comments_v2"))
     return comment_sentiment_stream(spark, sources, f"{base}/table", f"{base}/checkpoint", scorer)
 
 
-def _reference_sql() -> str:
-    from mergescope.plans.sentiment import MEAN_COMMENT_POLARITY_SQL
-
-    return MEAN_COMMENT_POLARITY_SQL
-
-
 # Reference SQL (DuckDB dialect): the batch result the stream must reach.
-STREAMED_COMMENT_POLARITY_SQL = _reference_sql()
+STREAMED_COMMENT_POLARITY_SQL = MEAN_COMMENT_POLARITY_SQL

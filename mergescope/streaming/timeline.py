@@ -1,11 +1,10 @@
 """Structured Streaming over the pull-request timeline.
 
-Both jobs read the table as a file stream with its declared schema and keep their
-results in versioned keyed tables (``mergescope.sources.tables``) written from
-``foreachBatch`` with the micro-batch id as version, so a restart from the
-checkpoint neither loses nor double-counts rows. No watermark is set: rows that
-arrive days late, or carry a time before their pull request, must still count,
-so state for a key is kept as long as the query runs.
+Both jobs read the table as a file stream with its declared schema. Each micro-batch is
+aggregated by itself and stored as one part of a table (``mergescope.sources.tables``)
+under its batch id, so writing costs as much as the batch is large, and a restart from the
+checkpoint neither loses nor double-counts rows. Readers combine the parts. Rows that
+arrive days late, or carry a time before their pull request, count like all others.
 """
 
 from __future__ import annotations
@@ -14,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergescope.functions.columns import utc_date
+from mergescope.session import scratch_path
 from mergescope.sources import tables
+from mergescope.sources.catalog import table_path
 
 
 def stream_source(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -34,82 +35,70 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
+def run_batches(rows: DataFrame, checkpoint: str, write) -> None:
+    """Hand every micro-batch to ``write`` until the available input is consumed."""
+    run_to_end(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
+
+
+def _add_requests(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("pr_id").agg(F.sum("n_requests").cast("bigint").alias("n_requests"),
+                                      F.max("last_requested_at").alias("last_requested_at"))
+
+
 def review_request_counts(spark: SparkSession, source: str, table: str, checkpoint: str, schema=None) -> DataFrame:
     """Per pr_id: review-request events (exactly ``review_requested``) and the latest time.
 
-    A running aggregate in the state store feeds an upsert of the changed pr_ids
-    into ``table``. Runs until the available input is consumed and returns the table.
+    Runs until the available input is consumed and returns the table.
     """
-    schema = schema or spark.read.parquet(source).schema
-    events = stream_source(spark, source, schema)
-    counts = (events.where((F.col("event") == "review_requested") & F.col("pr_id").isNotNull())
-              .groupBy("pr_id")
-              .agg(F.count(F.lit(1)).alias("n_requests"), F.max("created_at").alias("last_requested_at")))
+    events = stream_source(spark, source, schema or spark.read.parquet(source).schema)
+    requests = events.where((F.col("event") == "review_requested") & F.col("pr_id").isNotNull())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert(batch.sparkSession, table, batch.select("pr_id", "n_requests", "last_requested_at"),
-                      ["pr_id"], batch_id)
+        counts = batch.groupBy("pr_id").agg(F.count(F.lit(1)).alias("n_requests"), F.max("created_at").alias("last_requested_at"))
+        tables.add_part(counts, table, batch_id, _add_requests)
+
+    run_batches(requests, checkpoint, write)
+    return current(spark, table, _add_requests, "pr_id bigint, n_requests bigint, last_requested_at timestamp")
+
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_to_end(q)
-    return current(spark, table, "pr_id bigint, n_requests bigint, last_requested_at timestamp")
+def _add_events(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("day", "event", "pr_id").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def daily_event_counts(spark: SparkSession, source: str, table: str, checkpoint: str, schema=None) -> DataFrame:
     """Per (UTC day, event): events and distinct pull requests, late rows included.
 
-    Distinct counts cannot be kept by a streaming aggregate, so the stream keeps
-    (day, event, pr_id) row counts, upserts them into ``<table>/pairs``, and
-    recomputes the daily rows of the (day, event) keys each micro-batch touched.
+    Distinct counts of batches can't be added up, so the table keeps row counts per
+    (day, event, pr_id), from which the daily rows are read.
     """
-    schema = schema or spark.read.parquet(source).schema
-    events = stream_source(spark, source, schema)
-    pairs = (events.groupBy(utc_date("created_at").alias("day"), "event", "pr_id")
-             .agg(F.count(F.lit(1)).alias("n")))
-    pairs_path = f"{table.rstrip('/')}/pairs"
-    daily_path = f"{table.rstrip('/')}/daily"
+    events = stream_source(spark, source, schema or spark.read.parquet(source).schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        stored = tables.upsert(s, pairs_path, batch.select("day", "event", "pr_id", "n"),
-                               ["day", "event", "pr_id"], batch_id)
-        touched = batch.select("day", "event").distinct()
-        cond = stored["day"].eqNullSafe(touched["day"]) & stored["event"].eqNullSafe(touched["event"])
-        affected = stored.join(touched, cond, "left_semi")
-        daily = affected.groupBy("day", "event").agg(F.sum("n").cast("bigint").alias("n_events"),
-                                                     F.count_distinct("pr_id").alias("n_prs"))
-        tables.upsert(s, daily_path, daily, ["day", "event"], batch_id)
-
-    q = (pairs.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_to_end(q)
-    return current(spark, daily_path, "day date, event string, n_events bigint, n_prs bigint")
-
-
-def current(spark: SparkSession, table: str, ddl: str) -> DataFrame:
-    """The newest version of a stored table, or an empty frame of ``ddl`` columns."""
-    df = tables.latest(spark, table)
-    if df is None:
-        return spark.createDataFrame([], ddl)
-    names = [c.strip().split(" ")[0] for c in ddl.split(",")]
-    return df.select(*names)
+        counts = batch.groupBy(utc_date("created_at").alias("day"), "event", "pr_id").agg(F.count(F.lit(1)).alias("n"))
+        tables.add_part(counts, table, batch_id, _add_events)
+
+    run_batches(events, checkpoint, write)
+    stored = current(spark, table, _add_events, "day date, event string, pr_id bigint, n bigint")
+    return stored.groupBy("day", "event").agg(F.sum("n").cast("bigint").alias("n_events"), F.count_distinct("pr_id").alias("n_prs"))
+
+
+def current(spark: SparkSession, table: str, combine, ddl: str) -> DataFrame:
+    """A stored table of parts as it stands, or an empty frame of ``ddl`` columns."""
+    df = tables.read_parts(spark, table, combine)
+    return spark.createDataFrame([], ddl) if df is None else df
 
 
 def streaming_review_requests(spark: SparkSession, root: str) -> DataFrame:
     """Review-request counts per pr_id, kept current while the timeline streams in."""
-    from mergescope.session import scratch_path
-
     base = scratch_path(spark, "review-requests")
-    return review_request_counts(spark, f"{root.rstrip('/')}/pr_timeline.parquet", f"{base}/table", f"{base}/checkpoint")
+    return review_request_counts(spark, table_path(spark, root, "pr_timeline"), f"{base}/table", f"{base}/checkpoint")
 
 
 def streaming_daily_events(spark: SparkSession, root: str) -> DataFrame:
     """Timeline events per UTC day and event type, kept current while rows stream in."""
-    from mergescope.session import scratch_path
-
     base = scratch_path(spark, "daily-events")
-    return daily_event_counts(spark, f"{root.rstrip('/')}/pr_timeline.parquet", f"{base}/table", f"{base}/checkpoint")
+    return daily_event_counts(spark, table_path(spark, root, "pr_timeline"), f"{base}/table", f"{base}/checkpoint")
 
 
 # Reference SQL (DuckDB dialect): the batch results the streams must reach.

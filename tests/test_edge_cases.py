@@ -53,12 +53,12 @@ def test_polarity(spark):
     assert df.select(C.polarity_from_logits(F.col("n"), F.col("u"), F.col("p"))).first()[0] == pytest.approx(0.680479, abs=1e-6)
 
 
-def _history(spark, rows, parts=None):
+def _history(spark, rows, parts=None, **more):
     df = spark.createDataFrame(rows, "id long, repo long, t long, y int, c double")
     pos = assign_positions(df, [F.col("repo").asc_nulls_last(), F.col("t").asc_nulls_last(), F.col("id")],
                            num_partitions=parts)
     h = ordered_history(pos, "pos", "repo", lags={"prev": "y", "prev_c": "c"}, rolling={"roll": ("y", 3)},
-                        keep=["id", "c"])
+                        keep=["id", "c"], **more)
     out = h.withColumn("delta", F.when(F.col("_has_prev"), F.col("c") - F.col("prev_c")).otherwise(0.0))
     return {r["id"]: (r["prev"], round(r["roll"], 6), r["delta"]) for r in out.collect()}
 
@@ -78,6 +78,7 @@ def test_history_does_not_depend_on_partitioning_or_own_label(spark):
     rows = [(i, rnd.randint(1, 4), rnd.randint(0, 30), rnd.randint(0, 1), 0.0) for i in range(200)]
     a, b = _history(spark, rows, parts=1), _history(spark, rows, parts=7)
     assert a == b
+    assert _history(spark, rows, stretch=4) == a
     flipped = [(i, r, t, 1 - y if i == 17 else y, c) for i, r, t, y, c in rows]
     assert _history(spark, flipped, parts=3)[17][:2] == a[17][:2]
 
@@ -185,6 +186,22 @@ def test_calendar_fields_are_in_utc_in_any_session(spark):
     assert got == [(3, 0, 0), (6, 0, 1), (2, 23, 0)]
 
 
+def test_times_without_an_offset_are_utc_in_any_session(spark):
+    from mergescope.functions.columns import lenient_timestamp
+
+    texts = ["2025-01-02T03:04:05Z", "2025-01-02 03:04:05", "2025-01-02T05:04:05+02:00", "2025-01-02", "soon", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in rows.select(F.unix_seconds(lenient_timestamp("t"))).collect()]
+        wall = rows.select(F.expr("timestamp_ntz'2025-01-02 03:04:05'").alias("t")).limit(1)
+        assert wall.select(F.unix_seconds(lenient_timestamp("t", wall.schema["t"].dataType))).first()[0] == 1_735_787_045
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [1_735_787_045] * 3 + [1_735_776_000, None, None]
+
+
 def test_groups_with_one_label_spread_over_all_folds():
     from mergescope.operators.folds import _greedy_group_folds
 
