@@ -7,20 +7,22 @@
   j mod k. Computed from each row's position and the count of earlier rows of its
   label, both of which come from ``assign_positions`` without a single-task window.
 * ``group_folds``: stratified group k-fold. Rows are counted per (group, label) in
-  Spark; the greedy placement of groups, which is sequential by nature, runs on
-  that count table only, whose size is checked before it is collected.
+  Spark. Placing groups is sequential by nature: each choice depends on the ones
+  before. One task reads the sorted counts as a stream and keeps only the folds'
+  totals, so any number of groups fits in memory.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Most groups the greedy group placement accepts; it runs on the driver.
-MAX_GROUPS = 100_000
+from mergescope.operators.rollups import broadcast_if_small
 
 
 def stratified_fold_column(label: Column, pos: Column, ones_before: Column, first_label: int,
@@ -64,71 +66,69 @@ def stratified_folds(positioned: DataFrame, label: str, pos: str, ones_before: s
     return positioned.withColumn("fold", fold)
 
 
-def _greedy_group_folds(groups: list[tuple[object, int, int]], k: int) -> dict[object, int]:
-    """Place groups (name, negatives, positives) into k folds, balancing label shares.
+class GroupPlacement:
+    """Places groups one after the other into ``k`` folds, balancing the folds' label shares.
 
-    Groups are visited by descending spread of their two label counts, ties by name
-    with a NULL name last. Each goes to the fold minimising the mean over labels of
-    the population std, across folds, of the fold's share of that label (labels that
-    no row has are left out); near-ties
-    (within 1e-8 + 1e-5 x best) go to the fold with fewer rows.
+    ``totals`` are all groups' rows of label 0 and 1. Only the folds' totals are kept.
     """
-    totals = [sum(g[1] for g in groups), sum(g[2] for g in groups)]
-    per_fold = [[0, 0] for _ in range(k)]
-    order = sorted(groups, key=lambda g: (-abs(g[1] - g[2]) / 2.0, g[0] is None, "" if g[0] is None else g[0]))
 
-    def spread(fold_counts: list[list[int]]) -> float:
+    def __init__(self, totals: tuple[int, int], k: int):
+        self.totals = totals
+        self.folds = [[0, 0] for _ in range(k)]
+
+    def _spread(self) -> float:
+        """Mean over labels of the population std, across folds, of the fold's share of that label.
+
+        Labels that no row has are left out.
+        """
         parts = []
-        for lab in (0, 1):
-            if totals[lab] == 0:
-                continue
-            shares = [fc[lab] / totals[lab] for fc in fold_counts]
-            mean = sum(shares) / k
-            parts.append(math.sqrt(sum((s - mean) ** 2 for s in shares) / k))
+        for label in (0, 1):
+            if self.totals[label]:
+                shares = [counts[label] / self.totals[label] for counts in self.folds]
+                mean = sum(shares) / len(shares)
+                parts.append(math.sqrt(sum((s - mean) ** 2 for s in shares) / len(shares)))
         return sum(parts) / max(1, len(parts))
 
-    placed: dict[object, int] = {}
-    for name, c0, c1 in order:
-        best, best_val, best_rows = None, math.inf, None
-        for f in range(k):
-            per_fold[f][0] += c0
-            per_fold[f][1] += c1
-            val = spread(per_fold)
-            per_fold[f][0] -= c0
-            per_fold[f][1] -= c1
-            rows = per_fold[f][0] + per_fold[f][1]
-            close = abs(val - best_val) <= 1e-8 + 1e-5 * abs(best_val) if math.isfinite(best_val) else False
-            if val < best_val or (close and best_rows is not None and rows < best_rows):
-                best, best_val, best_rows = f, val, rows
-        if best is None:
-            best = 0
-        placed[name] = best
-        per_fold[best][0] += c0
-        per_fold[best][1] += c1
-    return placed
+    def place(self, c0: int, c1: int) -> int:
+        """The fold that leaves the least spread; near-ties (1e-8 + 1e-5 x best) go to the one with fewer rows."""
+        best, best_val, best_rows = 0, math.inf, math.inf
+        for fold, counts in enumerate(self.folds):
+            before = counts[:]
+            counts[:] = before[0] + c0, before[1] + c1
+            val = self._spread()
+            counts[:] = before
+            close = math.isfinite(best_val) and abs(val - best_val) <= 1e-8 + 1e-5 * abs(best_val)
+            if val < best_val or (close and sum(before) < best_rows):
+                best, best_val, best_rows = fold, val, sum(before)
+        self.folds[best][0] += c0
+        self.folds[best][1] += c1
+        return best
 
 
 def group_fold_table(df: DataFrame, group: str, label: str, k: int = 5) -> DataFrame:
-    """One row per group (NULL is one group) with its fold and row count."""
-    counts = (df.groupBy(group)
-              .agg(F.count_if(F.col(label) == 0).alias("c0"), F.count_if(F.col(label) == 1).alias("c1"))
-              .limit(MAX_GROUPS + 1).collect())
-    if len(counts) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups for group folds")
-    if len(counts) < k:
-        raise ValueError(f"group folds need at least {k} groups, found {len(counts)}")
-    groups = [(r[group], int(r["c0"]), int(r["c1"])) for r in counts]
-    placed = _greedy_group_folds(groups, k)
-    spark = df.sparkSession
-    gtype = df.schema[group].dataType
-    rows = [(name, placed[name], c0 + c1) for name, c0, c1 in groups]
-    schema = T.StructType([T.StructField(group, gtype, True), T.StructField("fold", T.IntegerType(), False),
-                           T.StructField("n_prs", T.LongType(), False)])
-    return spark.createDataFrame(rows, schema)
+    """One row per group (NULL is one group) with its fold and row count.
+
+    Groups are placed by descending spread of their two label counts, ties by name
+    with a NULL name last.
+    """
+    counts = df.groupBy(group).agg(F.count_if(F.col(label) == 0).alias("c0"), F.count_if(F.col(label) == 1).alias("c1"))
+    size = counts.agg(F.count(F.lit(1)).alias("n"), F.sum("c0").alias("t0"), F.sum("c1").alias("t1")).first()
+    if size["n"] < k:
+        raise ValueError(f"group folds need at least {k} groups, found {size['n']}")
+    totals = (size["t0"], size["t1"])
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        placement = GroupPlacement(totals, k)
+        for batch in batches:
+            found = [placement.place(int(c0), int(c1)) for c0, c1 in zip(batch["c0"], batch["c1"])]
+            yield pd.DataFrame({group: batch[group], "fold": found, "n_prs": batch["c0"] + batch["c1"]})
+
+    ordered = counts.repartition(1).sortWithinPartitions(F.abs(F.col("c0") - F.col("c1")).desc(), F.col(group).asc_nulls_last())
+    schema = T.StructType([df.schema[group], T.StructField("fold", T.IntegerType()), T.StructField("n_prs", T.LongType())])
+    return ordered.mapInPandas(place, schema)
 
 
 def attach_group_folds(df: DataFrame, table: DataFrame, group: str) -> DataFrame:
     """Give every row its group's fold (NULL-safe match, so a NULL group is kept)."""
-    # The table has one row per group and its size was checked when it was built.
-    t = table.select(F.col(group).alias("_g"), F.col("fold"))
-    return df.join(F.broadcast(t), df[group].eqNullSafe(t["_g"]), "left").drop("_g")
+    t, hint = broadcast_if_small(table.select(F.col(group).alias("_g"), F.col("fold")))
+    return df.join(hint(t), df[group].eqNullSafe(t["_g"]), "left").drop("_g")

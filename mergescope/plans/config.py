@@ -34,8 +34,7 @@ class StudyConfig:
     second: BoosterParams = field(default_factory=lambda: BoosterParams(400, 6, 0.05, 0.8, 1, 42))
     logistic_max_iter: int = 1000
     top_attributions: int = 20
-    # How many fits run at once. Each boosting iteration is a few small Spark jobs,
-    # so throughput comes from interleaving fits.
+    # How many baseline fits run at once: each is a few small Spark jobs.
     parallel_fits: int = 16
 
 

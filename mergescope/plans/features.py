@@ -30,6 +30,7 @@ from mergescope.operators import encoding, lookups, rollups, scoring
 from mergescope.operators.ordering import assign_positions, ordered_history
 from mergescope.plans.config import DEFAULT_CONFIG, StudyConfig
 from mergescope.sources.catalog import load_table, optional_table
+from mergescope.sources.sinks import write_feature_table
 
 TASK_PREFIX = "task_"
 
@@ -290,24 +291,20 @@ class FeatureBuilder:
         return encoding.fit_target_rates(self.task_rows, "is_merged", "agent", "task_type")
 
     # -- full frames ----------------------------------------------------------------
-    def feature_frame(self, per_pr: bool = True) -> DataFrame:
-        """One wide row per pull request (``per_pr``) or per (PR, matching task row).
-
-        With ``per_pr`` each pull request takes its smallest non-null task type
-        ('unknown' if none); otherwise a PR with several task rows appears once per
-        row, as a plain left match would give.
-        """
+    def feature_frame(self) -> DataFrame:
+        """One wide row per pull request, which takes its smallest non-null task type ('unknown' if none)."""
         hist = self.history(churn=True, commits=True, reviews=True, requests=True, links=True,
                             comments=True, sentiment=True, full=True)
         framed = lookups.repository_lookup(hist, self.table("repository"))
         framed = lookups.author_lookup(framed, self.table("user_profile"))
-        if per_pr:
-            framed = lookups.attach_task_type(framed, self.table("pr_task_type"))
-        else:
-            framed = lookups.task_type_rows(framed, self.table("pr_task_type"))
+        framed = lookups.attach_task_type(framed, self.table("pr_task_type"))
         framed = encoding.apply_target_rates(framed, self.target_rates, "agent", "task_type")
         return encoding.one_hot(framed, "task_type", [(self.column_of(f), v) for f, v in self.task_pairs])
 
+    def store(self, path: str) -> None:
+        """Write the feature frame as the newest version of the feature table at ``path``."""
+        write_feature_table(self.feature_frame(), path, self.column_names)
+
     def model_sets(self) -> dict[str, tuple[list[str], str]]:
         return feature_sets(self.task_features)
 

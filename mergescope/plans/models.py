@@ -1,10 +1,10 @@
 """Model jobs: fitted scores, cross-validated ablation over feature sets, baselines,
 feature importance and per-agent AUC.
 
-The per-PR model frame (features, label, stratified fold and agent-group fold) is
-built once per root and persisted; fitted models are kept per (root, set, learner)
-within the session, so the set D booster serves scores, importances, per-agent
-AUC and attributions from one fit.
+The per-PR feature table is stored once per root, and every model reads the columns it
+needs from there. Fitted models are kept with it within the session, so the set D booster
+serves scores, importances, per-agent AUC and attributions from one fit. When the files
+under the root change, all of it is built anew.
 """
 
 from __future__ import annotations
@@ -12,24 +12,27 @@ from __future__ import annotations
 import importlib.util
 import logging
 import threading
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mergescope.operators import explain, learners
 from mergescope.operators import folds as fold_ops
-from mergescope.operators import learners
+from mergescope.operators.boosting import fit_on_all_rows
 from mergescope.operators.metrics import exact_auc, summarize_folds
 from mergescope.plans.config import DEFAULT_CONFIG, StudyConfig
-from mergescope.plans.features import MODEL_NAMES, TIME_SPLIT, FeatureBuilder
+from mergescope.plans.evaluation import seeded_sample
+from mergescope.plans.features import MODEL_NAMES, TIME_SPLIT, FeatureBuilder, feature_sets
 from mergescope.session import scratch_path
-from mergescope.sources.sinks import write_csv
+from mergescope.sources.catalog import folder_state
+from mergescope.sources.sinks import read_feature_table, write_csv
 
 PRIMARY = "gb"
-SECOND_FALLBACK = "mllib_gbt_deep"
-# What cross-validation fits boosted trees with, one fold per executor task.
-FOLD_BOOSTER = "histogram_boosted_trees"
+# What boosted trees are fitted with, one fit per executor task.
+BOOSTER = "histogram_boosted_trees"
 MODEL_SET = "D_real_churn_time"
 BASELINE_MODELS = {
     "majority_class": ["complexity_score"],
@@ -39,85 +42,96 @@ BASELINE_MODELS = {
 
 log = logging.getLogger(__name__)
 
-_LOCK = threading.Lock()
-_FRAMES: dict[tuple, "ModelData"] = {}
-_FITS: dict[tuple, Future] = {}
-_POOL: ThreadPoolExecutor | None = None
+_LOCK = threading.RLock()
+# Per kind of data, application, root and settings: the state of the files, and what was built from them.
+_KEPT: dict[tuple, tuple] = {}
+
+
+def _kept(kind: str, spark: SparkSession, root: str, config: StudyConfig, build: Callable | None):
+    """What was built from the files as they are now; else what ``build`` gives, or None without it."""
+    key, state = (kind, spark.sparkContext.applicationId, root, config), folder_state(spark, root)
+    with _LOCK:
+        if key not in _KEPT or _KEPT[key][0] != state:
+            if build is None:
+                return None
+            _KEPT[key] = (state, build())
+        return _KEPT[key][1]
 
 
 def second_learner_name() -> str:
-    """The deeper booster actually used: XGBoost's Spark estimator if installed, else MLlib."""
-    if importlib.util.find_spec("xgboost") is None:
-        return SECOND_FALLBACK
-    return "xgboost"
+    """The deeper booster actually used: XGBoost's Spark estimator if installed, else the library's own."""
+    return BOOSTER if importlib.util.find_spec("xgboost") is None else "xgboost"
 
 
 class ModelData:
-    """Persisted per-PR model frame of one root, with its feature sets."""
+    """The stored feature table of one root with its folds, feature sets and fitted models.
 
-    def __init__(self, spark: SparkSession, root: str, config: StudyConfig):
+    ``features`` names a feature table written earlier; without it, one is written to a
+    new folder beside the checkpoints. ``scorer`` rates the comments' sentiment.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, config: StudyConfig, scorer=None, features: str | None = None):
         self.spark = spark
         self.root = root
         self.config = config
-        self.builder = FeatureBuilder(spark, root, config)
-        frame = self.builder.feature_frame(per_pr=True)
-        frame = fold_ops.stratified_folds(frame, "is_merged", "pos", "merged_before", config.folds)
-        frame = frame.withColumnRenamed("fold", "fold_time")
-        groups = fold_ops.group_fold_table(self.builder.pull_requests, "agent", "is_merged", config.folds)
-        frame = fold_ops.attach_group_folds(frame, groups, "agent").withColumnRenamed("fold", "fold_agst")
-        self.frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-        self.n_rows = self.frame.count()
-        self.sets = self.builder.model_sets()
+        self.builder = FeatureBuilder(spark, root, config, scorer)
+        if features is None:
+            features = scratch_path(spark, "features")
+            self.builder.store(features)
+        table, self.task_columns = read_feature_table(spark, features)
+        self.sets = feature_sets(list(self.task_columns))
+        groups = fold_ops.group_fold_table(table, "agent", "is_merged", config.folds)
+        table = fold_ops.stratified_folds(table, "is_merged", "pos", "merged_before", config.folds).withColumnRenamed("fold", "fold_time")
+        self.frame = fold_ops.attach_group_folds(table, groups, "agent").withColumnRenamed("fold", "fold_agst")
+        self.fits: dict[tuple, object] = {}
 
     def features(self, model: str) -> list[str]:
-        """Feature names of a model that are present in the frame, in order."""
-        cols = self.sets[model][0]
-        present = set(self.frame.columns)
-        return [c for c in cols if self.builder.column_of(c) in present]
+        """Feature names of a model, in order."""
+        return self.sets[model][0]
 
     def matrix(self, cols: list[str]) -> DataFrame:
-        physical = [self.builder.column_of(c) for c in cols]
-        m = learners.design_matrix(self.frame, physical, "is_merged", ["id", "agent", "fold_time", "fold_agst"])
-        return learners.size_partitions(m, self.n_rows)
+        stored = [self.task_columns.get(c, c) for c in cols]
+        return learners.design_matrix(self.frame, stored, "is_merged", ["id", "agent", "fold_time", "fold_agst"])
+
+    def fitted(self, pairs: list[tuple[str, learners.Learner]]) -> list:
+        """Models of (feature set, learner) pairs on every row, each fitted once and all new ones at once."""
+        with _LOCK:
+            new = {f"{model}/{learner.name}": (model, learner) for model, learner in pairs if (model, learner) not in self.fits}
+            boosted = {name: (self.matrix(self.features(model)), learner.tree_settings())
+                       for name, (model, learner) in new.items() if learner.kind == "gbt"}
+            found = fit_on_all_rows(boosted) if boosted else {}
+            for name, (model, learner) in new.items():
+                self.fits[model, learner] = found[name] if name in boosted else learner.fit(self.matrix(self.features(model)))
+            return [self.fits[pair] for pair in pairs]
+
+    @cached_property
+    def ablation(self) -> DataFrame:
+        return _ablation(self)
 
 
 def model_data(spark: SparkSession, root: str, config: StudyConfig = DEFAULT_CONFIG) -> ModelData:
-    key = (spark.sparkContext.applicationId, root, config)
-    with _LOCK:
-        if key not in _FRAMES:
-            _FRAMES[key] = ModelData(spark, root, config)
-        return _FRAMES[key]
+    return _kept("features", spark, root, config, lambda: ModelData(spark, root, config))
 
 
 class BaselineData:
     """The narrow per-PR frame the baselines read: churn sizes, repository history and
     the stratified fold, without the sentiment, lookup and task columns of the full
-    model frame. Rows, positions and folds are those of ``ModelData``."""
+    feature table. Rows, positions and folds are those of ``ModelData``."""
 
     def __init__(self, spark: SparkSession, root: str, config: StudyConfig):
         self.config = config
         fb = FeatureBuilder(spark, root, config)
         framed = fold_ops.stratified_folds(fb.history(churn=True), "is_merged", "pos", "merged_before", config.folds)
         self.frame = framed.withColumnRenamed("fold", "fold_time").persist(StorageLevel.MEMORY_AND_DISK)
-        self.n_rows = self.frame.count()
 
     def matrix(self, cols: list[str]) -> DataFrame:
-        m = learners.design_matrix(self.frame, cols, "is_merged", ["id", "fold_time"])
-        return learners.size_partitions(m, self.n_rows)
-
-
-_BASELINE_FRAMES: dict[tuple, BaselineData] = {}
+        return learners.design_matrix(self.frame, cols, "is_merged", ["id", "fold_time"])
 
 
-def baseline_data(spark: SparkSession, root: str, config: StudyConfig = DEFAULT_CONFIG):
-    """The full model frame if this session already built it, else the narrow baseline frame."""
-    key = (spark.sparkContext.applicationId, root, config)
-    with _LOCK:
-        if key in _FRAMES:
-            return _FRAMES[key]
-        if key not in _BASELINE_FRAMES:
-            _BASELINE_FRAMES[key] = BaselineData(spark, root, config)
-        return _BASELINE_FRAMES[key]
+def baseline_data(spark: SparkSession, root: str, config: StudyConfig = DEFAULT_CONFIG) -> "ModelData | BaselineData":
+    """The full feature table if this session already built it, else the narrow baseline frame."""
+    return _kept("features", spark, root, config, None) or _kept(
+        "baselines", spark, root, config, lambda: BaselineData(spark, root, config))
 
 
 def primary_learner(config: StudyConfig) -> learners.Learner:
@@ -129,42 +143,10 @@ def second_learner(config: StudyConfig) -> learners.Learner:
     return learners.gbt_from(config.second, name, kind="xgboost" if name == "xgboost" else "gbt")
 
 
-def _fit_pool(size: int) -> ThreadPoolExecutor:
-    global _POOL
-    if _POOL is None:
-        _POOL = ThreadPoolExecutor(max_workers=max(1, size), thread_name_prefix="mergescope-fit")
-    return _POOL
-
-
-def _fit_now(data: ModelData, model: str, learner: learners.Learner):
-    m = data.matrix(data.features(model)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return learner.fit(m, data.n_rows)
-    finally:
-        m.unpersist()
-
-
-def prefetch(data: ModelData, jobs: list[tuple[str, learners.Learner]]) -> None:
-    """Start fitting (model, learner) pairs on every row in the background."""
-    for model, learner in jobs:
-        key = (data.spark.sparkContext.applicationId, data.root, data.config, model, learner)
-        with _LOCK:
-            if key not in _FITS:
-                _FITS[key] = _fit_pool(data.config.parallel_fits).submit(_fit_now, data, model, learner)
-
-
-def fitted(data: ModelData, model: str, learner: learners.Learner):
-    """Fit ``learner`` on every row with the features of ``model``, once per session."""
-    prefetch(data, [(model, learner)])
-    key = (data.spark.sparkContext.applicationId, data.root, data.config, model, learner)
-    return _FITS[key].result()
-
-
 def _scores(data: ModelData, model: str, learner: learners.Learner) -> DataFrame:
-    cols = data.features(model)
-    fit = fitted(data, model, learner)
-    return learners.score(fit, data.matrix(cols)).select("id", "agent", F.col("label").cast("int").alias("is_merged"),
-                                                          "score")
+    fit, = data.fitted([(model, learner)])
+    return learners.score(fit, data.matrix(data.features(model))).select(
+        "id", "agent", F.col("label").cast("int").alias("is_merged"), "score")
 
 
 def boosted_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -186,23 +168,16 @@ def logistic_scores(spark: SparkSession, root: str) -> DataFrame:
     cols = BASELINE_MODELS["logistic_with_roll_merge_rate"]
     m = data.matrix(cols)
     learner = learners.Learner(name="logistic", kind="logistic", max_iter=data.config.logistic_max_iter)
-    fit = learner.fit(m, data.n_rows)
+    fit = learner.fit(m)
     return learners.score(fit, m).select("id", F.col("label").cast("int").alias("is_merged"), "score")
 
 
-_ABLATIONS: dict[tuple, DataFrame] = {}
-
-
 def ablation_cv(spark: SparkSession, root: str) -> DataFrame:
     """Fold ROC-AUC of both boosters over the seven nested feature sets (55 rows)."""
-    return ablation_for(model_data(spark, root))
+    return model_data(spark, root).ablation
 
 
-def ablation_for(data: ModelData) -> DataFrame:
-    spark = data.spark
-    key = (spark.sparkContext.applicationId, data.root, data.config)
-    if key in _ABLATIONS:
-        return _ABLATIONS[key]
+def _ablation(data: ModelData) -> DataFrame:
     tasks, meta = {}, {}
     for model in MODEL_NAMES:
         _, kind = data.sets[model]
@@ -212,13 +187,12 @@ def ablation_for(data: ModelData) -> DataFrame:
         for learner in chosen:
             name = f"{model}/{learner.name}"
             tasks[name] = (m, fold_col, learner)
-            role, used = ("gb", FOLD_BOOSTER) if learner.name == PRIMARY else ("xgb", "xgboost" if learner.kind == "xgboost" else FOLD_BOOSTER)
+            role, used = (PRIMARY, BOOSTER) if learner.name == PRIMARY else ("xgb", learner.name)
             meta[name] = (model, kind, role, used)
     res = learners.cross_validate_many(tasks, data.config.folds, data.config.parallel_fits)
-    labels = spark.createDataFrame([(k, *v) for k, v in meta.items()], "task string, model string, cv_type string, learner string, fitted_with string")
+    labels = data.spark.createDataFrame([(k, *v) for k, v in meta.items()], "task string, model string, cv_type string, learner string, fitted_with string")
     out = _materialize(res.join(labels, "task").select("model", "cv_type", "learner", "fitted_with", F.col("fold").cast("int").alias("fold"), "auc"))
     _release(tasks)
-    _ABLATIONS[key] = out
     return out
 
 
@@ -248,8 +222,7 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_comparison_for(data: ModelData) -> DataFrame:
-    cv = ablation_for(data)
-    summary = summarize_folds(cv, keys=["model", "cv_type", "learner"])
+    summary = summarize_folds(data.ablation, keys=["model", "cv_type", "learner"])
     gb = summary.where(F.col("learner") == PRIMARY).select("model", "cv_type", F.col("auc_mean").alias("gb_auc_mean"),
                                                            F.col("auc_std").alias("gb_auc_std"))
     xg = summary.where(F.col("learner") == "xgb").select("model", F.col("auc_mean").alias("xgb_auc_mean"),
@@ -288,14 +261,11 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_importance_for(data: ModelData) -> DataFrame:
-    prefetch(data, [(m, primary_learner(data.config)) for m in IMPORTANCE_SETS])
+    fits = data.fitted([(model, primary_learner(data.config)) for model in IMPORTANCE_SETS])
     rows = []
-    for model in IMPORTANCE_SETS:
+    for model, fit in zip(IMPORTANCE_SETS, fits):
         cols = data.features(model)
-        fit = fitted(data, model, primary_learner(data.config))
-        imp = fit.featureImportances.toArray()
-        total = float(imp.sum())
-        pct = [float(v) / total * 100.0 if total > 0 else 0.0 for v in imp]
+        pct = [100.0 * float(share) for share in fit.importance(len(cols))]
         ranked = sorted(zip(cols, pct), key=lambda t: (-t[1], t[0]))
         rows += [(model, f, v, i + 1) for i, (f, v) in enumerate(ranked)]
     return data.spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
@@ -313,45 +283,29 @@ def per_agent_auc_for(data: ModelData) -> DataFrame:
                       (F.col("n_pos") + F.col("n_neg")).cast("bigint").alias("n_prs")).orderBy("agent")
 
 
-
 ATTRIBUTION_SETS = ["D_real_churn_time", "F_context_user_agst"]
 
 
 def attribution_rows_for(data: ModelData) -> DataFrame:
-    from mergescope.operators import explain
-    from mergescope.plans.evaluation import seeded_sample
-
-    prefetch(data, [(m, primary_learner(data.config)) for m in ATTRIBUTION_SETS])
+    fits = data.fitted([(model, primary_learner(data.config)) for model in ATTRIBUTION_SETS])
     sample = seeded_sample(data.spark, data.root, n=data.config.sample_size, seed=data.config.seed)
     # The sample holds at most sample_size ids, a fixed bound, so it is broadcast.
-    ids = F.broadcast(sample.withColumnRenamed("id", "_sid"))
+    ids = F.broadcast(sample)
     parts = []
-    for model in ATTRIBUTION_SETS:
+    for model, fit in zip(ATTRIBUTION_SETS, fits):
         cols = data.features(model)
-        fit = fitted(data, model, primary_learner(data.config))
-        rows = data.matrix(cols).join(ids, F.col("id") == F.col("_sid"), "left_semi")
-        n_parts = max(1, min(64, data.config.sample_size // 250))
-        att = explain.attributions(fit, rows.select("id", "features"), partitions=n_parts)
-        values = rows.select(F.col("id").alias("_vid"), vector_to_array_col("features").alias("_x"))
+        rows = data.matrix(cols).join(ids, "id", "left_semi")
+        found = explain.attributions(fit, rows, partitions=max(1, min(64, data.config.sample_size // 250)))
         names = F.array(*[F.lit(c) for c in cols])
-        long = (att.join(values, att["id"] == values["_vid"]).select(
-            F.lit(model).alias("model"), "id", "base_value", "log_odds",
-            F.posexplode("attributions").alias("_i", "attribution"), "_x")
-            .select("model", "id", names[F.col("_i")].alias("feature"),
-                    F.col("_x")[F.col("_i")].alias("feature_value"), "attribution", "base_value", "log_odds"))
-        parts.append(long)
+        parts.append(found.select("*", F.posexplode("attributions").alias("_i", "attribution")).select(
+            F.lit(model).alias("model"), "id", names[F.col("_i")].alias("feature"),
+            F.col("feature_values")[F.col("_i")].alias("feature_value"), "attribution", "base_value", "log_odds"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def vector_to_array_col(name: str):
-    from pyspark.ml.functions import vector_to_array
-
-    return vector_to_array(F.col(name))
-
-
 def tree_attributions(spark: SparkSession, root: str) -> DataFrame:
     """Per-row, per-feature log-odds attributions of the set D and F boosters on a seeded sample.
 
@@ -367,8 +321,6 @@ def attribution_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def summarize_attributions(att: DataFrame, top: int = DEFAULT_CONFIG.top_attributions) -> DataFrame:
     """(model, feature, mean_abs_attribution, rank) for the top features of each model."""
-    from pyspark.sql import Window
-
     per = att.groupBy("model", "feature").agg(F.avg(F.abs("attribution")).alias("mean_abs_attribution"))
     # One row per (model, feature): a small table, so a window per model is bounded.
     w = Window.partitionBy("model").orderBy(F.desc("mean_abs_attribution"), F.asc("feature"))

@@ -98,6 +98,16 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, root, name))
 
 
+def folder_state(spark: SparkSession, root: str) -> tuple:
+    """Names, sizes and change times of the files under ``root``, to tell whether tables have changed."""
+    found = []
+    for pattern in (f"{root.rstrip('/')}/*", f"{root.rstrip('/')}/*/*"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        for status in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []:
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def check_columns(df: DataFrame, name: str, required: tuple[str, ...]) -> list[str]:
     """Return the required columns that ``df`` lacks."""
     present = set(df.columns)

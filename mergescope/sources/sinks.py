@@ -3,59 +3,54 @@
 * ``write_csv``: a report as CSV with a header and no index column. Reports are
   small (one row per model, feature or agent), so they are written as one file.
 * ``write_json_record``: the run record, one UTF-8 JSON object with nulls kept.
-* ``write_feature_table``: the feature table partitioned by agent, as a new version
-  folder; readers take the newest version, so replacing a table is atomic.
+* ``write_feature_table``: the feature table as a new version; readers take the newest
+  complete version, so replacing a table is atomic.
+
+Reports go to folders that don't exist yet: nothing is overwritten.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mergescope.sources import tables
 
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write a small report as one CSV file (with header) under ``path``."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.option("header", True).csv(path)
     return path
 
 
 def write_json_record(df: DataFrame, path: str) -> str:
     """Write a one-row record as UTF-8 JSON, keeping NULL fields."""
-    (df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).option("encoding", "UTF-8")
+    (df.coalesce(1).write.option("ignoreNullFields", False).option("encoding", "UTF-8")
      .json(path))
     return path
 
 
-def next_version(spark: SparkSession, path: str) -> int:
-    allv = tables.read_versions(spark, path)
-    if allv is None or tables.VERSION not in allv.columns:
-        return 0
-    top = allv.select(tables.VERSION).distinct().agg(F.max(tables.VERSION)).collect()[0][0]
-    return 0 if top is None else int(top) + 1
-
-
-def write_feature_table(frame: DataFrame, path: str, task_columns: dict[str, str],
-                        partition_by: str = "agent") -> int:
+def write_feature_table(frame: DataFrame, path: str, task_columns: dict[str, str]) -> int:
     """Write ``frame`` as the next version of the table at ``path``; return the version.
 
-    The task indicator list (feature name, stored column, position) is written next
-    to the rows, under ``<path>/_task_features/version=<n>``, so a reader can rebuild
-    the feature sets without recomputing the vocabulary.
+    The task indicator list (feature name, stored column, position) is written first, so
+    that every version has one; a reader can rebuild the feature sets from it without
+    recomputing the vocabulary. No column becomes a folder name,
+    which would change texts such as an agent called "007".
     """
     spark = frame.sparkSession
-    version = next_version(spark, path)
-    frame.write.mode("overwrite").partitionBy(partition_by).parquet(f"{path.rstrip('/')}/version={version}")
-    meta = spark.createDataFrame([(f, c, i) for i, (f, c) in enumerate(task_columns.items())],
-                                 "feature string, column string, position int")
-    meta.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/_task_features/version={version}")
+    version = max(tables.complete_batches(spark, path), default=-1) + 1
+    features = spark.createDataFrame([(f, c, i) for i, (f, c) in enumerate(task_columns.items())],
+                                     "feature string, column string, position int")
+    tables.write_batch(features.coalesce(1), f"{path.rstrip('/')}/task-features/of-{version}", 0)
+    tables.write_batch(frame, path, version)
     return version
 
 
-def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of a feature table."""
-    df = tables.latest(spark, path)
-    if df is None:
+def read_feature_table(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, str]]:
+    """The newest complete version of a feature table, and the stored column of each task feature."""
+    versions = tables.complete_batches(spark, path)
+    if not versions:
         raise FileNotFoundError(f"no feature table under {path}")
-    return df
+    features = tables.latest(spark, f"{path.rstrip('/')}/task-features/of-{max(versions)}")
+    return (spark.read.parquet(versions[max(versions)]),
+            {r["feature"]: r["column"] for r in features.orderBy("position").collect()})

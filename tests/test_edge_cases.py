@@ -203,9 +203,24 @@ def test_times_without_an_offset_are_utc_in_any_session(spark):
 
 
 def test_groups_with_one_label_spread_over_all_folds():
-    from mergescope.operators.folds import _greedy_group_folds
+    placement = folds.GroupPlacement((50, 0), 5)
+    assert [placement.place(10, 0) for _ in range(5)] == [0, 1, 2, 3, 4]
 
-    assert sorted(_greedy_group_folds([(name, 10, 0) for name in "abcde"], 5).values()) == [0, 1, 2, 3, 4]
+
+def test_group_placements_by_hand(spark):
+    # Two folds; spreads are 8, 4, 4, 0, so the order is a, b, c, then the null group.
+    # a opens fold 0. b (label 1 only) balances label 1 best in fold 1. c (label 0 only) then
+    # evens out label 0 in fold 1, and the null group's row of label 1 is missing in fold 0.
+    sizes = {"a": (8, 0), "b": (0, 4), "c": (4, 0), None: (1, 1)}
+    rows = [(g, y) for g, counts in sizes.items() for y, n in enumerate(counts) for _ in range(n)]
+    got = {r["g"]: (r["fold"], r["n_prs"]) for r in folds.group_fold_table(spark.createDataFrame(rows, "g string, y int"), "g", "y", 2).collect()}
+    assert got["a"] == (0, 8) and got["b"] == (1, 4) and got["c"] == (1, 4) and got[None] == (0, 2)
+
+
+def test_more_groups_than_one_batch_holds(spark):
+    agents = spark.range(100_001).select(F.concat(F.lit("agent"), "id").alias("g"), (F.col("id") % 2).cast("int").alias("y"))
+    per_fold = folds.group_fold_table(agents, "g", "y", 5).groupBy("fold").agg(F.sum("n_prs").alias("n")).collect()
+    assert sum(r["n"] for r in per_fold) == 100_001 and all(abs(r["n"] - 20_000) < 10 for r in per_fold)
 
 
 def test_distinct_files_are_estimated_within_five_percent(spark):

@@ -21,7 +21,7 @@ def data(spark):
 
 
 def test_ablation_shape_and_summary(data):
-    cv = models.ablation_for(data).collect()
+    cv = data.ablation.collect()
     assert len(cv) == 55
     assert all(r["auc"] is None or 0.0 <= r["auc"] <= 1.0 for r in cv)
     comp = {r["model"]: r for r in models.model_comparison_for(data).collect()}
@@ -83,8 +83,7 @@ def test_logistic_reaches_the_l2_optimum(spark):
 
 
 FEATURE_TABLE_COUNTS_SQL = """
-SELECT p.agent, COUNT(*)::BIGINT AS n_rows, COUNT(DISTINCT p.id)::BIGINT AS n_ids
-FROM pull_request p LEFT JOIN pr_task_type t ON p.id = t.id GROUP BY p.agent
+SELECT agent, COUNT(*)::BIGINT AS n_rows, COUNT(DISTINCT id)::BIGINT AS n_ids FROM pull_request GROUP BY agent
 """
 
 

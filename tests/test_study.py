@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import numpy as np
 import pytest
 
 from mergescope.plans import study
@@ -40,6 +41,19 @@ def test_study_writes_reports(spark):
                 RUN_RECORD_COUNTS_SQL)
 
 
+def test_every_distinct_comment_is_scored_once(spark):
+    root = data_dir("sf0.001")
+    scored = spark.sparkContext.accumulator(0)
+
+    class CountingScorer:
+        def score_batch(self, texts):
+            scored.add(len(texts))
+            return np.array([[0.0, 0.0, len(text) % 3] for text in texts])
+
+    record = study.run_study(spark, root, tempfile.mkdtemp(prefix="study-"), config=SMALL, scorer=CountingScorer()).first()
+    assert scored.value == record["unique_comment_texts"] > 0
+
+
 def test_missing_column_is_named(spark, tmp_path):
     root = data_dir("sf0.01")
     bad = str(tmp_path / "bad")
