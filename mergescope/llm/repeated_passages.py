@@ -51,7 +51,10 @@ def chunk_ends(text: bytes, reach: int = REACH) -> np.ndarray:
 
 
 def chunks(docs: DataFrame, reach: int = REACH) -> DataFrame:
-    """(id, digest, start, end, high, low): the chunks of every text, in characters, with a 128-bit digest."""
+    """(id, digest, start, end, high, low): the chunks of every text, in characters, with a 128-bit digest.
+
+    A text's last chunk is left out if it has ``reach`` bytes or fewer.
+    """
     names = ["id", "digest", "start", "end", "high", "low"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,6 +62,8 @@ def chunks(docs: DataFrame, reach: int = REACH) -> DataFrame:
             parts = [[] for _ in names]
             for key, digest, text in zip(batch.column("id").to_pylist(), batch.column("digest").to_pylist(), text_bytes(batch.column("text"))):
                 ends = chunk_ends(text, reach)
+                if len(ends) and len(text) - (ends[-2] if len(ends) > 1 else 0) <= reach:
+                    ends = ends[:-1]
                 if not len(ends):
                     continue
                 starts = np.concatenate(([0], ends[:-1]))
@@ -94,12 +99,12 @@ def repeated_passages(docs: DataFrame, reach: int = REACH, least_chars: int = LE
 
     Returns doc_id, repeated_chars, spans of ``least_chars`` or more (start and end in
     characters, end exclusive) and first_doc_ids, the documents that hold the first copies
-    of the chunks. Chunks are over ``reach`` bytes long, but for a text's last and short
-    texts; a last chunk of up to ``reach`` bytes isn't compared. The first copy is that with the least doc_id, then the least start.
-    Null and empty texts have no chunks; repeated rows count as one document; a null doc_id
-    counts as -1. An empty table gives an empty result.
+    of the chunks. A text's last chunk isn't compared if it has up to ``reach`` bytes; all
+    others are, in any script. The first copy is that with the least doc_id, then the least
+    start. Null and empty texts have no chunks; repeated rows count as one document; a null
+    doc_id counts as -1. An empty table gives an empty result.
     """
-    found = chunks(docs, reach).where(F.col("end") - F.col("start") > reach)
+    found = chunks(docs, reach)
     place = F.struct("id", "digest", "start")
     first = found.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
     later = found.join(first, ["high", "low"]).where(place > F.col("first"))
