@@ -4,15 +4,18 @@ Every line is normalised and hashed, and for each host (the documents' source) t
 distinct documents that hold it are counted. A line above the limit is boilerplate and is
 removed; a document that keeps too few of its words without it is depleted and rejected.
 
-Copies of a document must not make its own lines look like boilerplate, so documents are
-told apart by a sketch: the least hash of their three-word windows, which copies and most
-near copies share. A line is boilerplate if its documents have more distinct sketches
-than the limit, and if most of them don't merely repeat each other.
+Copies of a document must not make its own lines look like boilerplate, so only documents
+that are unlike each other count. A sketch of a document's three-word windows tells how
+many of them two documents have in common. A line is boilerplate if more documents than
+the limit hold it of which no two are alike. Documents that share most of their lines are
+still unlike, up to about 85% of their words; beyond that, nothing but a few words tells
+them from edited copies, and they count as such.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -23,12 +26,14 @@ from pyspark.sql import functions as F
 
 from mergescope.llm.text import packed, read_documents, record_batches, text_bytes, with_text
 from mergescope.operators.rollups import broadcast_if_small
-from mergescope.session import ensure_checkpoint_dir
+from mergescope.session import ensure_checkpoint_dir, shuffle_partitions
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_LINE_DOCUMENTS = 10
 MIN_LEFT_PERCENT = 30
+# Documents are alike if they have this share of their windows in common. A changed word changes three windows.
+ALIKE = 0.75
 
 _SYMBOLS = b"#*$%&|<>"
 _NOT_IN_WORDS = bytes([0x20, *range(0x09, 0x0E), *range(0x80, 0xC0)])  # white space, and all but the first byte of a character
@@ -41,10 +46,20 @@ def line_hash(words: list[bytes]) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def repeated_words(words: list[bytes]) -> tuple[int, int]:
-    """Words in three-word windows that occur twice or more, and the least hash of the windows."""
+def _sketch(hashes: np.ndarray) -> bytes:
+    """A byte for each of 128 ranges of hashes: from the least hash in it, or zero if there is none."""
+    hashes = np.sort(hashes)
+    ranges = (hashes >> np.uint64(57)).astype(np.int64)
+    first = np.flatnonzero(np.concatenate(([True], ranges[1:] != ranges[:-1])))
+    sketch = np.zeros(128, dtype=np.uint8)
+    sketch[ranges[first]] = (hashes[first] >> np.uint64(20)) % np.uint64(255) + np.uint64(1)
+    return sketch.tobytes()
+
+
+def repeated_words(words: list[bytes]) -> tuple[int, bytes]:
+    """Words in three-word windows that occur twice or more, and the sketch of the windows."""
     if len(words) < 3:
-        return 0, line_hash(words)
+        return 0, _sketch(np.array([xxhash.xxh64_intdigest(b" ".join(words))], dtype=np.uint64))
     codes: dict[bytes, int] = {}
     code = np.array([codes.setdefault(w, len(codes)) for w in words])
     windows = (code[:-2] * len(codes) + code[1:-1]) * len(codes) + code[2:]
@@ -55,7 +70,7 @@ def repeated_words(words: list[bytes]) -> tuple[int, int]:
         covered[shift:len(words) - 2 + shift] |= again
     hashes = np.array([xxhash.xxh64_intdigest(w) for w in codes], dtype=np.uint64)[code]
     mixed = hashes[:-2] * _MIX[0] + hashes[1:-1] * _MIX[1] + hashes[2:] * _MIX[2]
-    return int(covered.sum()), int(((mixed ^ (mixed >> np.uint64(29))) * _MIX[0]).min().astype(np.int64))
+    return int(covered.sum()), _sketch((mixed ^ (mixed >> np.uint64(29))) * _MIX[0])
 
 
 def measure(text: bytes) -> dict:
@@ -76,8 +91,8 @@ def measure(text: bytes) -> dict:
 
 def _measured(docs: DataFrame) -> DataFrame:
     kept = pa.schema([("id", pa.int64()), ("digest", pa.int64()), ("doc_id", pa.int64()), ("source", pa.string())])
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "sketch")
-    schema = pa.schema([*kept, *[(n, pa.int64()) for n in counts], ("lines", pa.list_(pa.int64())), ("line_words", pa.list_(pa.int64()))])
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    schema = pa.schema([*kept, *[(n, pa.int64()) for n in counts], ("sketch", pa.binary()), ("lines", pa.list_(pa.int64())), ("line_words", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,18 +103,50 @@ def _measured(docs: DataFrame) -> DataFrame:
     keyed = packed(docs).select("id", "digest", F.col("row.doc_id").cast("bigint").alias("doc_id"),
                                 F.col("row.source").cast("string").alias("source"), F.col("row.text").alias("text"))
     types = ", ".join(["id bigint, digest bigint, doc_id bigint, source string", *[f"{n} bigint" for n in counts],
-                       "lines array<bigint>, line_words array<bigint>"])
+                       "sketch binary, lines array<bigint>, line_words array<bigint>"])
     return keyed.mapInArrow(run, types).withColumn("number", F.monotonically_increasing_id())
 
 
+def _unlike(batches: Iterator[pa.RecordBatch], max_documents: int) -> Iterator[pa.RecordBatch]:
+    """For each (source, line), sketches of which no two are alike; one row without a sketch if they exceed the limit."""
+    found: dict[tuple, np.ndarray | None] = {}
+    for batch in batches:
+        for source, line, sketch in zip(*[batch.column(n).to_pylist() for n in ("source", "line", "sketch")]):
+            key = source, line
+            others = found.get(key, _NO_SKETCHES)
+            if others is None:
+                continue
+            if sketch is None:
+                found[key] = None
+                continue
+            own = np.frombuffer(sketch, dtype=np.uint8)
+            common = ((others == own) & (own > 0)).sum(axis=1)
+            if not (common >= ALIKE * ((others > 0) | (own > 0)).sum(axis=1)).any():
+                found[key] = np.vstack((others, own)) if len(others) < max_documents else None
+    schema = pa.schema([("source", pa.string()), ("line", pa.int64()), ("sketch", pa.binary())])
+    rows = ((*key, x if x is None else x.tobytes()) for key, sketches in found.items() for x in ([None] if sketches is None else sketches))
+    while some := list(islice(rows, 10_000)):
+        yield from record_batches(iter([dict(zip(schema.names, zip(*some)))]), schema)
+
+
+_NO_SKETCHES = np.empty((0, 128), dtype=np.uint8)
+
+
 def frequent_lines(lines: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
-    """(source, line) of the lines that too many distinct documents of a source hold.
+    """(source, line) of the lines that too many documents of a source hold, copies and near copies counted once.
 
-    ``lines`` has a row (source, line, sketch) for each line of each document.
+    ``lines`` has a row (source, line, sketch) for each line of each document. Each task
+    first reduces its own rows to a few for each line, so no line is too much for one task.
     """
-    by_sketch = lines.groupBy("source", "line", "sketch").agg(F.count(F.lit(1)).alias("documents"))
-    counted = by_sketch.groupBy("source", "line").agg(F.count(F.lit(1)).alias("distinct"), F.sum("documents").alias("documents"))
-    return counted.where((F.col("distinct") > max_documents) & (F.col("distinct") * 2 > F.col("documents"))).select("source", "line")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _unlike(batches, max_documents)
+
+    often = lines.groupBy(F.col("source").alias("of"), F.col("line").alias("common")).count().where(F.col("count") > max_documents)
+    often, hint = broadcast_if_small(often.drop("count"))
+    held = lines.join(hint(often), (F.col("line") == F.col("common")) & F.col("source").eqNullSafe(F.col("of"))).select("source", "line", "sketch")
+    types = "source string, line bigint, sketch binary"
+    dealt = held.mapInArrow(run, types).repartition(shuffle_partitions(lines.sparkSession), "source", "line")
+    return dealt.sortWithinPartitions("source", "line", "sketch").mapInArrow(run, types).where("sketch is null").select("source", "line")
 
 
 def assess_documents(docs: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
