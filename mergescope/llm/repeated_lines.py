@@ -1,15 +1,13 @@
 """Deleting later copies of runs of lines that documents repeat.
 
 A document is a sequence of line ids (hashes of its lines without the space around them).
-Prefix doubling names ever longer runs: the name of a run of 2n lines is made from the
-names of its two halves. Names depend on content alone, so each document doubles by
-itself, and equal runs get equal names wherever they are. Sorted by their names from short
-to long, the suffixes of all documents form a suffix array in which runs that start with
-the same 2, 4, 8, ... lines are neighbours; each name that occurs twice or more is one of
-its intervals, of which only the first occurrence stays.
-
-A maximal repeated run of any length of two lines or more is the union of such intervals
-(one from its start, one up to its end), so all its later copies go, line by line.
+Every two lines in a row are named by a hash of their ids, and so is every long line by
+itself. Names depend on content alone, so equal runs get equal names wherever they are; of
+each name that occurs twice or more, only the first occurrence stays.
+
+That covers repeated runs of any length: a later copy of a longer run consists of later
+copies of its pairs of lines, so all its lines go. Short lines that are repeated without
+their neighbours stay, as do headings and stock phrases.
 """
 
 from __future__ import annotations
@@ -25,42 +23,51 @@ from pyspark.sql import functions as F
 
 from mergescope.llm.text import packed, read_documents, text_bytes, with_text
 
+# Characters from which on a line counts as a run by itself.
+LONG_LINE = 100
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_INSIDE = bytes(range(0x80, 0xC0))  # all but the first byte of a character
+
+
+def is_long(line: bytes) -> bool:
+    """Whether a line, without the space around it, is repeated text even if it stands alone."""
+    return len(line) >= LONG_LINE and len(line.translate(None, _INSIDE)) >= LONG_LINE
 
 
-def run_names(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
-    """(lines, names) for runs of 2, 4, 8, ... lines: a name for each start, lines without a word left out."""
-    ids = [xxhash.xxh64_intdigest(line) for x in text.split(b"\n") if (line := x.strip())]
-    names, lines = np.array(ids, dtype=np.uint64), 1
-    while len(names) > lines:
-        names = names[:-lines] * _LEFT + (names[lines:] ^ (names[lines:] >> np.uint64(31))) * _RIGHT
-        names ^= names >> np.uint64(29)
-        lines *= 2
-        yield lines, names
+def run_names(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(lines, starts, names) for long single lines and for all pairs of lines; lines without a word are left out."""
+    spoken = [line for x in text.split(b"\n") if (line := x.strip())]
+    ids = np.array([xxhash.xxh64_intdigest(line) for line in spoken], dtype=np.uint64)
+    long_ones = np.flatnonzero(np.array([is_long(line) for line in spoken], dtype=bool))
+    yield 1, long_ones, ids[long_ones]
+    names = ids[:-1] * _LEFT + (ids[1:] ^ (ids[1:] >> np.uint64(31))) * _RIGHT
+    yield 2, np.arange(len(names)), names ^ (names >> np.uint64(29))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Later copies of repeated runs: (id, digest, start, lines, first_id) by document keys.
 
-    ``start`` counts the document's lines with a word. ``lines`` is a power of two; longer
-    and odd runs come as several that overlap.
+    ``start`` counts the document's lines with a word. ``lines`` is one or two; longer runs
+    come as several that overlap.
     """
     schema = pa.schema([("id", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()), ("lines", pa.int32()), ("name", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            parts = []
             for key, digest, text in zip(batch.column("id").to_pylist(), batch.column("digest").to_pylist(), text_bytes(batch.column("text"))):
-                for lines, names in run_names(text):
+                for lines, starts, names in run_names(text):
                     n = len(names)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(n, key)), pa.array(np.full(n, digest)), pa.array(np.arange(n, dtype=np.int32)),
-                        pa.array(np.full(n, lines, dtype=np.int32)), pa.array(names.view(np.int64))], schema=schema)
+                    if n:
+                        parts.append((np.full(n, key), np.full(n, digest), starts.astype(np.int32), np.full(n, lines, dtype=np.int32), names.view(np.int64)))
+            if parts:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*parts)], schema=schema)
 
-    suffixes = packed(docs).select("id", "digest", F.col("row.text").alias("text")).mapInArrow(
+    runs = packed(docs).select("id", "digest", F.col("row.text").alias("text")).mapInArrow(
         run, "id bigint, digest bigint, start int, lines int, name bigint")
     place = F.struct("id", "digest", "start")
-    intervals = suffixes.groupBy("lines", "name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    return suffixes.join(intervals, ["lines", "name"]).where(place > F.col("first")).select(
+    repeated = runs.groupBy("lines", "name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    return runs.join(repeated, ["lines", "name"]).where(place > F.col("first")).select(
         "id", "digest", "start", "lines", F.col("first.id").alias("first_id"))
 
 
@@ -69,7 +76,7 @@ def _cut(text: pd.Series, runs: pd.Series, again: pd.Series) -> pd.DataFrame:
         lines = (value or "").split("\n")
         spoken = [i for i, x in enumerate(lines) if x.encode().strip()]
         gone, longest = set(), 0
-        if repeated and len(spoken) > 1:
+        if repeated and (len(spoken) > 1 or any(is_long(lines[i].encode().strip()) for i in spoken)):
             gone, longest = set(spoken), len(spoken)
         elif found is not None:
             covered = np.zeros(len(spoken), dtype=bool)
@@ -93,11 +100,11 @@ def _cut_documents(docs: DataFrame) -> DataFrame:
 
 
 def deduplicate_lines(docs: DataFrame) -> DataFrame:
-    """Every document without later copies of repeated runs of two lines or more.
+    """Every document without later copies of repeated long lines and runs of two lines or more.
 
     Returns doc_id, n_lines (lines with a word), n_removed, longest_run (the longest row of
     lines removed) and text. The first copy is that with the least doc_id, then the least
-    line. Single repeated lines stay, as do lines without a word. Null texts stay null and
+    line. Short single lines stay, as do lines without a word. Null texts stay null and
     empty ones empty; of repeated rows, one keeps its lines. An empty table gives an empty
     result.
     """
