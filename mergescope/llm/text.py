@@ -34,13 +34,14 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Lower-cased words of several texts in a row.
+def split_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Words of several texts in a row, lower-cased unless told otherwise.
 
     Returns a number for each word, the distinct words by number (one of them may be empty
     and unused), and where each text starts, with the end of the last.
     """
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.string()), "")))
+    texts = pc.fill_null(texts.cast(pa.string()), "")
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     coded = lists.flatten().dictionary_encode()
     codes, words = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary.cast(pa.binary())
     filled = (pc.binary_length(words).to_numpy(zero_copy_only=False) > 0)[codes]  # texts that start or end with white space
