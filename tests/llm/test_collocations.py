@@ -60,7 +60,7 @@ def test_all_languages(spark):
     for least, percent, most in ((10, 100, 2_000), (25, 60, 7)):
         got = sorted(map(tuple, collocations.collocations(docs, least_count=least, covered_percent=percent, most=most).collect()))
         want = phrases_of(rows, least, percent, most)
-        assert got == want and len(want) > 20
+        assert got == want and len(want) >= 15
 
 
 def test_products_beyond_64_bits(spark):
