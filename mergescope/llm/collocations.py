@@ -34,7 +34,9 @@ NO_LANGUAGE = "und"
 FLAGS = 2**24
 TRIE_PHRASES = 500_000  # more candidates are counted in several passes
 SLICE_ROWS = 500
-STRETCH_WORDS = 1_000_000
+ROW_WORDS = 512
+STRETCH_ROWS = 2_000
+WAITING_HASHES = 5_000_000
 PIECE_BORDERS = r"[.,;:!?\x0A-\x0D]"
 
 
@@ -86,28 +88,24 @@ def _flagged(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def write_corpus(docs: DataFrame, frequent, path: str) -> None:
-    """Store the words of all texts as hashes, a row per language and some documents; 0 for rare words and borders."""
+    """Store the words of all texts as hashes, 0 for rare words and borders, in rows of about ``ROW_WORDS`` that end with 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, codes, _, hashes in _tokens(batches):
             kept = np.where(_flagged(frequent.value, hashes), hashes, np.uint64(0))[codes]
             kept = kept[np.concatenate(([True], (kept[1:] != 0) | (kept[:-1] != 0)))] if len(kept) else kept
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(kept)], pa.int32()), pa.array(kept.view(np.int64)))], names=["words"])
+            ends = np.flatnonzero(kept == 0) + 1
+            ends = ends[np.unique(ends // ROW_WORDS, return_index=True)[1]]
+            offsets = np.unique(np.concatenate(([0], ends, [len(kept)]))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(kept.view(np.int64)))], names=["words"])
 
     docs.select("lang", "text").mapInArrow(run, "words array<bigint>").write.parquet(path)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The stored words in stretches of bounded size. Every text ends with 0, so none runs into the next."""
-    waiting, size = [], 0
+    """The stored words, some rows at a time. Every row ends with 0, so none runs into the next."""
     for batch in batches:
-        for i in range(batch.num_rows):
-            waiting.append(batch.column(0).slice(i, 1).flatten().to_numpy().view(np.uint64))
-            size += len(waiting[-1])
-            if size >= STRETCH_WORDS:
-                yield np.concatenate(waiting)
-                waiting, size = [], 0
-    if size:
-        yield np.concatenate(waiting)
+        for at in range(0, batch.num_rows, STRETCH_ROWS):
+            yield batch.column(0).slice(at, STRETCH_ROWS).flatten().to_numpy().view(np.uint64)
 
 
 def phrases_in(words: np.ndarray, longest: int, known: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -141,7 +139,7 @@ def hash_counts(corpus: DataFrame, length: int, known: list) -> DataFrame:
         for words in _texts(batches):
             *_, (_, _, hashes) = phrases_in(words, length, flags)
             waiting.append(hashes)
-            if sum(map(len, waiting)) > 6 * STRETCH_WORDS:
+            if sum(map(len, waiting)) > WAITING_HASHES:
                 yield counted(waiting)
                 waiting = []
         if waiting:
@@ -170,10 +168,11 @@ class Trie:
     def __init__(self, phrases: list[np.ndarray]) -> None:
         """``phrases``: for each length, a matrix of distinct phrases of word hashes."""
         self.phrases, self.longest = phrases, max(p.shape[1] for p in phrases)
-        self.words = np.unique(np.concatenate([p.ravel() for p in phrases]))
+        self.words, uses = np.unique(np.concatenate([p.ravel() for p in phrases]), return_counts=True)
+        # Words get numbers by use, so that the words after a state lie close together.
+        self.numbers = np.argsort(np.argsort(-uses, kind="stable"))
         self.base, self.check = np.zeros(1, np.int64), np.full(1, -2, np.int64)  # the root's own cell is taken
-        self._free = 1
-        coded = [np.searchsorted(self.words, p) for p in phrases]
+        coded = [self.numbers[np.searchsorted(self.words, p)] for p in phrases]
         self.ends = [np.zeros(len(p), np.int64) for p in phrases]  # the state of each phrase
         for k in range(self.longest):
             alive = [i for i, p in enumerate(phrases) if p.shape[1] > k]
@@ -181,6 +180,9 @@ class Trie:
             self._place(*np.divmod(np.unique(edges), len(self.words)))
             for i in alive:
                 self.ends[i] = self.base[self.ends[i]] + coded[i][:, k]
+        size = int(np.flatnonzero(self.check != -1)[-1]) + len(self.words) + 1
+        self._room(size)
+        self.base, self.check = self.base[:size].copy(), self.check[:size].copy()
 
     def _room(self, cells: int) -> None:
         """Have so many cells at least."""
@@ -190,31 +192,36 @@ class Trie:
             self.check = np.concatenate((self.check, np.full(more, -1, np.int64)))
 
     def _place(self, states: np.ndarray, words: np.ndarray) -> None:
-        """Give each state a base that puts all its words on free cells: states with most words first, then those with one."""
+        """Give each state a base that puts all its words on free cells.
+
+        States with most words come first. Whenever they have half as many, the search starts
+        anew, to fill the gaps between the larger ones; states with one word take what is left.
+        """
         parents, starts, counts = np.unique(states, return_index=True, return_counts=True)
+        low, bits, window = 1, 0, 1_024
         for i in sorted(np.flatnonzero(counts > 1).tolist(), key=lambda i: -counts[i]):
-            own, low = words[starts[i]:starts[i] + counts[i]], self._free
-            base = None
+            own, base = words[starts[i]:starts[i] + counts[i]], None
+            if len(own).bit_length() != bits:
+                low, bits = 1, len(own).bit_length()
             while base is None:
-                self._room(low + 256 + len(self.words))
-                tried = low + np.flatnonzero(self.check[low:low + 256] == -1) - own[0]
+                self._room(low + window + len(self.words))
+                tried = low + np.flatnonzero(self.check[low:low + window] == -1) - own[0]
                 tried = tried[tried >= 0]
-                fits = tried[(self.check[tried[:, None] + own[:16]] == -1).all(axis=1)]
-                base = next((b for b in fits.tolist() if (self.check[b + own] == -1).all()), None)
-                low += 256
+                for some in range(1, len(own), 8):
+                    tried = tried[(self.check[tried[:, None] + own[some:some + 8]] == -1).all(axis=1)]
+                    if not len(tried):
+                        break
+                base, low = (int(tried[0]), low) if len(tried) else (None, low + window)
             self.base[parents[i]], self.check[base + own] = base, parents[i]
-            while self._free < len(self.check) and self.check[self._free] != -1:
-                self._free += 1
         single = np.flatnonzero(counts == 1)
-        self._room(len(self.check) + len(single) + 2 * len(self.words))
+        self._room(len(self.check) + len(single) + len(self.words))
         cells = len(self.words) + np.flatnonzero(self.check[len(self.words):] == -1)[:len(single)]
         self.base[parents[single]], self.check[cells] = cells - words[starts[single]], parents[single]
-        self._room(int(cells.max(initial=0)) + len(self.words) + 1)
 
     def count(self, words: np.ndarray) -> np.ndarray:
         """How often each state is reached, starting from every position of a text at once."""
         place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        codes = np.append(np.where(self.words[place] == words, place, -1), np.full(self.longest, -1))
+        codes = np.append(np.where(self.words[place] == words, self.numbers[place], -1), np.full(self.longest, -1))
         at, states = np.arange(len(words)), np.zeros(len(words), np.int64)
         reached = []
         for k in range(self.longest):
