@@ -36,6 +36,7 @@ TRIE_PHRASES = 500_000  # more candidates are counted in several passes
 SLICE_ROWS = 500
 ROW_WORDS = 512
 STRETCH_ROWS = 2_000
+SHARD_STATES = 4_096  # counts of so many states are added up together
 WAITING_HASHES = 5_000_000
 PIECE_BORDERS = r"[.,;:!?\x0A-\x0D]"
 
@@ -245,20 +246,31 @@ def exact_counts(corpus: DataFrame, phrases: DataFrame) -> DataFrame:
             continue
         shared = spark.sparkContext.broadcast(Trie(matrices))
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             trie = shared.value
             counts = np.zeros(len(trie.check), np.int64)
             for words in _texts(batches):
                 counts += trie.count(words)
-            for phrases, ends in zip(trie.phrases, trie.ends):
-                there = np.flatnonzero(counts[ends])
-                offsets = np.arange(len(there) + 1, dtype=np.int32) * phrases.shape[1]
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(phrases[there].ravel().view(np.int64))),
-                                                  pa.array(counts[ends[there]])], names=["words", "n"])
-
-        own = corpus.mapInArrow(run, "words array<bigint>, n bigint")
+            shards = [(at, counts[at:at + SHARD_STATES]) for at in range(0, len(counts), SHARD_STATES)]
+            shards = [(at, own.tobytes()) for at, own in shards if own.any()]
+            yield pa.RecordBatch.from_arrays([pa.array([at for at, _ in shards], pa.int64()), pa.array([own for _, own in shards], pa.binary())], names=["first", "counts"])
+
+        def add(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            sums = {}
+            for batch in batches:
+                for first, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    sums[first] = sums.get(first, 0) + np.frombuffer(own, np.int64)
+            for first, own in sums.items():
+                for phrases, ends in zip(shared.value.phrases, shared.value.ends):
+                    there = np.flatnonzero((ends >= first) & (ends < first + len(own)))
+                    there = there[own[ends[there] - first] > 0]
+                    offsets = np.arange(len(there) + 1, dtype=np.int32) * phrases.shape[1]
+                    yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(phrases[there].ravel().view(np.int64))),
+                                                      pa.array(own[ends[there] - first])], names=["words", "n"])
+
+        own = corpus.mapInArrow(count, "first bigint, counts binary").repartition("first").mapInArrow(add, "words array<bigint>, n bigint")
         found = own if found is None else found.union(own)
-    return spark.createDataFrame([], "words array<bigint>, n bigint") if found is None else found.groupBy("words").agg(F.sum("n").alias("n"))
+    return spark.createDataFrame([], "words array<bigint>, n bigint") if found is None else found
 
 
 def _scored(phrases: DataFrame, parts: DataFrame, totals: DataFrame) -> DataFrame:
