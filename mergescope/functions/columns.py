@@ -26,22 +26,34 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A decimal number: its sign, digits before and after the point, and exponent.
+DECIMAL_NUMBER = r"^([+-]?)(?=\.?[0-9])([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+
+
+def _whole_number(text: Column) -> Column:
+    """The BIGINT that a decimal text stands for, NULL if it isn't one. Only digits are looked at, so nothing is rounded."""
+    part = lambda group: F.regexp_extract(text, DECIMAL_NUMBER, group)
+    digits = F.concat(part(2), part(3))
+    kept = F.regexp_replace(digits, "0+$", "")
+    exponent = F.when(part(4) == "", F.lit(0)).otherwise(part(4).try_cast("int")).cast("bigint")
+    zeros = exponent - F.length(part(3)) + F.length(digits) - F.length(kept)
+    whole = F.concat(part(1), kept, F.repeat(F.lit("0"), F.least(zeros, F.lit(20)).cast("int")))
+    return F.when(text.rlike(DECIMAL_NUMBER), F.when(kept == "", F.lit(0)).when(zeros >= 0, whole.try_cast("bigint")))
+
+
 def lenient_long(c, dtype: T.DataType | None = None) -> Column:
     """Convert an id to BIGINT, turning anything that is not a whole number into NULL.
 
     Text is stripped of surrounding white space and read as a decimal number, so
-    '12', '12.0' and '1e3' give 12, 12 and 1000; '12.5', '#12', 'N/A', '' and values
-    outside the 64-bit range give NULL. Never raises, even with ANSI mode on.
+    '12', '12.0' and '1e3' give 12, 12 and 1000; '12.5', '1e-30', '#12', 'N/A', '' and
+    values outside the 64-bit range give NULL. Never raises, even with ANSI mode on.
     """
     col = _col(c)
     if isinstance(dtype, _INTEGRAL):
         return col.cast("bigint")
     if isinstance(dtype, _FRACTIONAL):
-        dec = col.try_cast("decimal(38,18)") if not isinstance(dtype, T.DecimalType) else col
-        return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
-    text = F.regexp_replace(col.cast("string"), EDGE_SPACE, "")
-    dec = text.try_cast("decimal(38,18)")
-    return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+        return F.when(col == F.floor(col), col.try_cast("bigint"))
+    return _whole_number(F.regexp_replace(col.cast("string"), EDGE_SPACE, ""))
 
 
 def lenient_timestamp(c, dtype: T.DataType | None = None) -> Column:

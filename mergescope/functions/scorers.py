@@ -9,6 +9,7 @@ Arrow batches.
   length in code points: ((L mod 7) / 3, 1, (L mod 5) / 2). It is not a sentiment
   model; it lets the scoring dataflow (deduplication, batching, softmax, joining
   scores back, averaging) be checked exactly in Spark and in SQL.
+* ``TokenWeightScorer`` is a small pretrained model whose weights come from a table.
 * ``OnnxScorer`` runs a user-supplied exported sentiment classifier with its
   tokenizer file, truncating at ``max_length`` tokens and padding per batch.
 """
@@ -16,9 +17,10 @@ Arrow batches.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,6 +44,54 @@ class LengthScorer:
         return out
 
 
+# More tokens than this are no small vocabulary, which every task can hold.
+MAX_TOKENS = 1_000_000
+
+
+@dataclass(frozen=True)
+class TokenWeightScorer:
+    """A pretrained classifier that adds up the weights of a text's tokens.
+
+    ``weights`` maps each token to its weight for negative, neutral and positive. A text is
+    read from left to right; the longest token that starts at a place is taken, and a
+    character without one is passed over. Only the first ``max_length`` tokens count, and a
+    text without any has logits of 0.
+    """
+
+    weights: dict[str, tuple[float, float, float]]
+    max_length: int = 128
+    batch_size: int = 64
+    name: str = "token_weights"
+
+    @classmethod
+    def from_table(cls, table: DataFrame, **settings) -> TokenWeightScorer:
+        """From rows (token, negative, neutral, positive) with weights in thousandths."""
+        rows = table.select("token", "negative", "neutral", "positive").limit(MAX_TOKENS + 1).collect()
+        if len(rows) > MAX_TOKENS:
+            raise ValueError(f"more than {MAX_TOKENS} tokens")
+        return cls({r[0]: (r[1] / 1000, r[2] / 1000, r[3] / 1000) for r in rows if r[0]}, **settings)
+
+    @cached_property
+    def _lengths(self) -> dict[str, list[int]]:
+        """For each first character, how long its tokens are, longest first."""
+        found: dict[str, set[int]] = {}
+        for token in self.weights:
+            found.setdefault(token[0], set()).add(len(token))
+        return {first: sorted(lengths, reverse=True) for first, lengths in found.items()}
+
+    def tokens(self, text: str) -> list[str]:
+        found, at = [], 0
+        while at < len(text) and len(found) < self.max_length:
+            token = next((text[at:at + n] for n in self._lengths.get(text[at], ()) if text[at:at + n] in self.weights), None)
+            if token is not None:
+                found.append(token)
+            at += len(token or " ")
+        return found
+
+    def score_batch(self, texts: list[str]) -> np.ndarray:
+        return np.array([np.sum([self.weights[t] for t in self.tokens(text)] or [(0.0, 0.0, 0.0)], axis=0) for text in texts]).reshape(-1, 3)
+
+
 _SESSIONS: dict[tuple[str, str], tuple[object, object]] = {}
 
 

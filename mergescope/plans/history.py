@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergescope.plans.features import PR_HISTORY_SQL, FeatureBuilder
+from mergescope.operators.track_record import known_outcomes
+from mergescope.plans.features import PR_HISTORY_SQL, FeatureBuilder, label_of
+from mergescope.sources.catalog import load_table
 
 
 def history_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +46,19 @@ def agent_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def known_outcomes_of(pull_requests: DataFrame) -> DataFrame:
+    """Add what repository, agent and author were known for when each pull request was opened."""
+    decided = pull_requests.withColumns({"_decided": F.coalesce("merged_at", "closed_at"), "_merged": label_of()})
+    keys = {"repo": "repo_id", "agent": "agent", "author": "user_id"}
+    return known_outcomes(decided, keys, "created_at", "_decided", "_merged").drop("_decided", "_merged")
+
+
+def known_outcome_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each PR's repository, agent and author record from PRs decided before it was opened, free of later outcomes."""
+    pr = load_table(spark, root, "pull_request").select("id", "repo_id", "agent", "user_id", "created_at", "merged_at", "closed_at")
+    return known_outcomes_of(pr).drop("repo_id", "agent", "user_id", "created_at", "merged_at", "closed_at")
+
+
 def sentiment_history(spark: SparkSession, root: str) -> DataFrame:
     """Each PR's mean comment polarity with the previous and trailing values of its repository."""
     h = FeatureBuilder(spark, root).history(sentiment=True)
@@ -85,3 +100,14 @@ AGENT_MERGE_HISTORY_SQL = """
 SELECT agent, COUNT(*)::BIGINT AS n_prs, AVG(is_merged) AS merge_rate, AVG(roll_merge_rate) AS mean_roll_merge_rate
 FROM (""" + PR_HISTORY_SQL + """) GROUP BY agent
 """
+
+# For every PR row, the other rows with the same key that were decided strictly before it was opened.
+KNOWN_OUTCOMES_SQL = """
+WITH pr AS MATERIALIZED (SELECT *, row_number() OVER () AS n, COALESCE(merged_at, closed_at) AS decided_at FROM pull_request),
+""" + ",\n".join(f"""{name} AS (SELECT a.n, COUNT(b.n)::BIGINT AS prs, AVG((b.merged_at IS NOT NULL)::DOUBLE) FILTER (WHERE b.n IS NOT NULL) AS rate
+  FROM pr a LEFT JOIN pr b ON a.{key} = b.{key} AND b.decided_at < a.created_at AND a.n <> b.n GROUP BY a.n)"""
+                 for name, key in (("repo", "repo_id"), ("agent_record", "agent"), ("author", "user_id"))) + """
+SELECT pr.id, repo.prs AS repo_known_prs, repo.rate AS repo_known_merge_rate, agent_record.prs AS agent_known_prs,
+  agent_record.rate AS agent_known_merge_rate, author.prs AS author_known_prs, author.rate AS author_known_merge_rate
+FROM pr JOIN repo USING (n) JOIN agent_record USING (n) JOIN author USING (n)
+"""

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mergescope.operators import lookups, rollups
-from mergescope.sources.catalog import MissingInputError, check_columns
+from mergescope.sources.catalog import MissingInputError, check_columns, load_table
 from mergescope.plans.activity import ISSUE_LINK_IDS_SQL
-from mergescope.plans.features import FeatureBuilder
+from mergescope.plans.features import FeatureBuilder, label_of
 
 
 def agent_task_merge_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -232,6 +232,22 @@ def bot_comment_effect(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def agent_rate_given_repository(spark: SparkSession, root: str) -> DataFrame:
+    """Per agent, its merge rate against what its repositories would lead one to expect (indirect standardisation).
+
+    Rows are summed up per repository and agent before anything is joined, so neither a hot
+    repository nor a hot agent gathers in one task.
+    """
+    pr = load_table(spark, root, "pull_request").where("repo_id IS NOT NULL")
+    pairs = pr.groupBy("repo_id", "agent").agg(F.count(F.lit(1)).alias("n"), F.sum(label_of()).alias("merged"))
+    repositories = pairs.groupBy("repo_id").agg((F.sum("merged") / F.sum("n")).alias("expected"))
+    per_agent = pairs.join(repositories, "repo_id").groupBy("agent").agg(
+        F.sum("n").alias("n_prs"), (F.sum("merged") / F.sum("n")).alias("merge_rate"),
+        (F.sum(F.col("n") * F.col("expected")) / F.sum("n")).alias("expected_merge_rate"))
+    return per_agent.select("*", F.try_divide("merge_rate", "expected_merge_rate").alias("merge_ratio"))
+
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns.
 _ONE_TASK_TYPE = """(SELECT p.*, (p.merged_at IS NOT NULL)::INT AS y, COALESCE(t.tt, 'unknown') AS task_type
   FROM pull_request p LEFT JOIN (SELECT id, MIN(type COLLATE "C") AS tt FROM pr_task_type GROUP BY id) t
@@ -349,3 +365,11 @@ SELECT agent, COUNT(*)::BIGINT AS n_prs, COUNT(*) FILTER (WHERE b > 0)::BIGINT A
   AVG(CASE WHEN b = 0 THEN y END) AS merge_rate_without_bot
 FROM j GROUP BY agent
 """
+
+AGENT_RATE_GIVEN_REPOSITORY_SQL = """
+WITH p AS (SELECT agent, (merged_at IS NOT NULL)::DOUBLE AS merged, AVG((merged_at IS NOT NULL)::DOUBLE) OVER (PARTITION BY repo_id) AS expected
+           FROM pull_request WHERE repo_id IS NOT NULL)
+SELECT agent, COUNT(*)::BIGINT AS n_prs, AVG(merged) AS merge_rate, AVG(expected) AS expected_merge_rate,
+  AVG(merged) / NULLIF(AVG(expected), 0) AS merge_ratio
+FROM p GROUP BY agent
+"""

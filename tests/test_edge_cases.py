@@ -16,9 +16,12 @@ from mergescope.operators.ordering import assign_positions, ordered_history
 
 def test_lenient_ids(spark):
     df = spark.createDataFrame([(v,) for v in ["12", "12.0", "1e3", "x", "12.5", " 7 ", "#12", "N/A", "", None,
-                                               "99999999999999999999"]], "s string")
+                                               "99999999999999999999", "1e-30", "12.0000000000000000001", "-1.20e1", "0.000",
+                                               ".5e1", "5.", ".", "e3", "1e99999999999", "9223372036854775807", "1200e-2", "+3"]], "s string")
     got = [r[0] for r in df.select(C.lenient_long("s", df.schema["s"].dataType)).collect()]
-    assert got == [12, 12, 1000, None, None, 7, None, None, None, None, None]
+    assert got == [12, 12, 1000, None, None, 7, None, None, None, None, None, None, None, -12, 0, 5, 5, None, None, None, 2**63 - 1, 12, 3]
+    numbers = spark.createDataFrame([(v,) for v in [12.0, 1e-30, 12.5, 1e30, float("nan"), float("inf"), -3.0, None]], "x double")
+    assert [r[0] for r in numbers.select(C.lenient_long("x", numbers.schema["x"].dataType)).collect()] == [12, None, None, None, None, None, -3, None]
 
 
 def test_lenient_times(spark):
