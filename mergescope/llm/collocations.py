@@ -36,6 +36,7 @@ TRIE_PHRASES = 500_000  # more candidates are counted in several passes
 SLICE_ROWS = 500
 ROW_WORDS = 512
 STRETCH_ROWS = 2_000
+CANDIDATE_BLOCKS = 256
 SHARD_STATES = 4_096  # counts of so many states are added up together
 WAITING_HASHES = 5_000_000
 PIECE_BORDERS = r"[.,;:!?\x0A-\x0D]"
@@ -150,17 +151,46 @@ def hash_counts(corpus: DataFrame, length: int, known: list) -> DataFrame:
 
 
 def candidates(corpus: DataFrame, known: list) -> DataFrame:
-    """(words): the distinct phrases of two words or more that may be frequent."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(words): the distinct phrases of two words or more that may be frequent.
+
+    Every task hands on each phrase once, in blocks by hash, which are then united.
+    """
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flags = [b.value for b in known]
+        seen = {length: np.empty(0, np.uint64) for length in range(2, len(flags) + 2)}
+        own = {length: [] for length in seen}
+
+        def blocks() -> Iterator[pa.RecordBatch]:
+            for length, parts in own.items():
+                phrases = np.concatenate(parts) if parts else np.empty((0, length), np.uint64)
+                block = (phrases.sum(axis=1) >> np.uint64(32)).astype(np.int64) % CANDIDATE_BLOCKS
+                for k in np.unique(block).tolist():
+                    yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([length]), pa.array([phrases[block == k].tobytes()], pa.binary())],
+                                                     names=["block", "length", "phrases"])
+
         for words in _texts(batches):
             for length, at, hashes in phrases_in(words, len(flags) + 1, flags):
-                first = np.unique(hashes, return_index=True)[1]
-                phrases = words[at[first][:, None] + np.arange(length)]
-                ends = np.arange(len(phrases) + 1, dtype=np.int32) * length
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(phrases.ravel().view(np.int64)))], names=["words"])
-
-    return corpus.mapInArrow(run, "words array<bigint>").distinct()
+                hashes, first = np.unique(hashes, return_index=True)
+                new = ~np.isin(hashes, seen[length], assume_unique=True)
+                own[length].append(words[at[first[new]][:, None] + np.arange(length)])
+                seen[length] = np.concatenate((seen[length], hashes[new]))
+            if sum(map(len, seen.values())) > TRIE_PHRASES:
+                yield from blocks()
+                seen, own = {length: np.empty(0, np.uint64) for length in seen}, {length: [] for length in seen}
+        yield from blocks()
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = {}
+        for batch in batches:
+            for length, phrases in zip(batch.column("length").to_pylist(), batch.column("phrases").to_pylist()):
+                parts.setdefault(length, []).append(np.frombuffer(phrases, np.uint64).reshape(-1, length))
+        for length, some in parts.items():
+            phrases = np.unique(np.concatenate(some), axis=0)
+            ends = np.arange(len(phrases) + 1, dtype=np.int32) * length
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(phrases.ravel().view(np.int64)))], names=["words"])
+
+    blocks = corpus.mapInArrow(found, "block bigint, length bigint, phrases binary")
+    return blocks.repartition("block").mapInArrow(unite, "words array<bigint>")
 
 
 class Trie:
