@@ -11,6 +11,7 @@ at a rule's pattern: the lengths of the gaps and the matches, added up, give eve
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -43,11 +44,15 @@ MORE_RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 RULES = BASE_RULES + MORE_RULES
-RULES_VERSION = "1"
 
 FINDINGS = "array<struct<start:int,place:int,end:int,kind:string>>"
 
 
+def rules_version(rules: tuple[Rule, ...]) -> str:
+    """A name for exactly these rules, so that a ledger never takes findings of others for theirs."""
+    return hashlib.sha256(repr(rules).encode()).hexdigest()[:16]
+
+
 def _matches(text: Column, rule: Rule, place: int) -> Column:
     """Matches of a rule, left to right: their start and end in characters, the rule's place and kind."""
     gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
@@ -89,8 +94,9 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
         return spark.createDataFrame([], f"blob string, rules string, found {FINDINGS}")
 
 
-def scan_new_contents(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, version: str = RULES_VERSION) -> None:
-    """Scan the contents that the ledger lacks for this version of the rules, and append them to it."""
+def scan_new_contents(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, version: str | None = None) -> None:
+    """Scan the contents that the ledger lacks for these rules, and append them to it."""
+    version = version or rules_version(rules)
     addressed = _addressed(docs)
     known = read_ledger(docs.sparkSession, ledger).where(F.col("rules") == version).select("blob")
     # One document stands for each new content. Joined on the document too, a content that
@@ -103,13 +109,14 @@ def scan_new_contents(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
 
 
 def secrets_by_document(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
-                        version: str = RULES_VERSION) -> DataFrame:
+                        version: str | None = None) -> DataFrame:
     """(doc_id, found) for every input row, scanning only what the ledger doesn't know.
 
     Null texts count as empty and have no findings; repeated rows and copies each get the
     findings of their content; a null doc_id stays null. An empty table gives an empty
     result.
     """
+    version = version or rules_version(rules)
     scan_new_contents(docs, ledger, rules, version)
     known = read_ledger(docs.sparkSession, ledger).where((F.col("rules") == version) & (F.size("found") > 0))
     # Rows with the same id and content, and scans that ran at once, can repeat an entry.
