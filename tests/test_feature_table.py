@@ -24,22 +24,21 @@ def test_agents_keep_their_exact_text_and_half_written_versions_are_ignored(spar
     assert columns == {"task_fix": "task_fix"}
 
 
-def test_a_batch_is_stored_once_and_snapshots_change_nothing(spark, tmp_path):
+def test_a_batch_is_stored_once_and_merging_changes_nothing(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "counts")
 
     def add(parts):
         return parts.groupBy("k").agg(F.sum("n").alias("n"))
 
-    before = tables.PARTS_PER_SNAPSHOT
-    tables.PARTS_PER_SNAPSHOT = 2
-    try:
-        for number in [0, 1, 1, 2]:
-            tables.add_part(spark.createDataFrame([("a", 1), (None, number)], "k string, n bigint"), path, number, add)
-    finally:
-        tables.PARTS_PER_SNAPSHOT = before
-    assert list(tables.complete_batches(spark, f"{path}/snapshots")) == [1]
-    assert {r["k"]: r["n"] for r in tables.read_parts(spark, path, add).collect()} == {"a": 3, None: 3}
-    assert {r["k"]: r["n"] for r in tables.read_parts(spark, path, add, below=1).collect()} == {"a": 1, None: 0}
+    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
+    for number in [0, 1, 1, 2, 3, 4]:
+        tables.add_part(spark.createDataFrame([("a", 1), (None, number)], "k string, n bigint"), path, number, add)
+    assert list(tables.complete_batches(spark, f"{path}/merged-1")) == [1, 3]
+    assert list(tables.complete_batches(spark, f"{path}/merged-2")) == [3]
+    assert len(tables.part_folders(spark, path)) == 2 and len(tables.part_folders(spark, path, below=3)) == 2
+    for below, total in [(None, 5), (4, 4), (3, 3), (2, 2), (1, 1)]:
+        got = {r["k"]: r["n"] for r in tables.read_parts(spark, path, add, below).collect()}
+        assert got == {"a": total, None: sum(range(total))}
 
 
 def test_models_read_a_table_written_earlier(spark, tmp_path):
