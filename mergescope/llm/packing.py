@@ -1,10 +1,14 @@
 """Packing documents into training sequences of several permitted lengths.
 
 Best-fit decreasing with variable capacities: pieces go, longest first, to the open
-sequence with the least room that still holds them. When none does, the sequence length
-that costs least for each word it holds is opened, and in the end every sequence shrinks
-to the shortest permitted length that holds its contents. Documents longer than the
-longest sequence are split into pieces first, so no word is lost.
+sequence with the least room that still holds them. When none does, a new sequence is
+opened, and in the end every sequence shrinks to the shortest permitted length that holds
+its contents. Documents longer than the longest sequence are split into pieces first, so no
+word is lost.
+
+Which length to open for a piece depends on what is there to fill it. So the lengths are
+chosen jointly: for each range of piece lengths, the one to open is changed as long as the
+whole packing gets cheaper.
 
 Documents are dealt out by a hash of their content and each task packs its own share in
 one pass, so only a share's last sequences are less full than those of a single packing.
@@ -30,13 +34,19 @@ def sequence_cost(length: int) -> float:
     return length + length * length / 16384 + 64
 
 
-def pack_lengths(lengths: Iterable[int], capacities: Sequence[int] = LENGTHS) -> list[tuple[int, list[int]]]:
+def packing_cost(sequences: Iterable[tuple[int, list[int]]]) -> float:
+    """Cost of training on all sequences of a packing."""
+    return sum(sequence_cost(capacity) for capacity, _ in sequences)
+
+
+def best_fit(lengths: Iterable[int], opening: dict[int, int]) -> list[tuple[int, list[int]]]:
     """Pack pieces, given longest first; (capacity, positions in ``lengths``) per sequence.
 
-    Every length is from 1 to the largest capacity. Ties go to the sequence opened last.
+    ``opening`` has, for every permitted length, the length to open for pieces that fit it but
+    no shorter one. Ties go to the sequence opened last.
     """
-    capacities = sorted(capacities)
-    opened: list[list[int]] = []
+    capacities = sorted(opening)
+    members: list[list[int]] = []
     used: list[int] = []
     rooms: list[int] = []  # distinct free room of open sequences, ascending
     by_room: dict[int, list[int]] = {}
@@ -48,18 +58,39 @@ def pack_lengths(lengths: Iterable[int], capacities: Sequence[int] = LENGTHS) ->
             if not by_room[room]:
                 del by_room[room], rooms[at]
         else:
-            room = min((c for c in capacities if c >= length), key=lambda c: sequence_cost(c) / c)
-            sequence = len(opened)
-            opened.append([])
+            room = opening[capacities[bisect_left(capacities, length)]]
+            sequence = len(members)
+            members.append([])
             used.append(0)
-        opened[sequence].append(position)
+        members[sequence].append(position)
         used[sequence] += length
         if left := room - length:
             if left not in by_room:
                 by_room[left] = []
                 insort(rooms, left)
             by_room[left].append(sequence)
-    return [(capacities[bisect_left(capacities, n)], members) for n, members in zip(used, opened)]
+    return [(capacities[bisect_left(capacities, n)], own) for n, own in zip(used, members)]
+
+
+def pack_lengths(lengths: Sequence[int], capacities: Sequence[int] = LENGTHS) -> list[tuple[int, list[int]]]:
+    """The cheapest packing found, as ``best_fit`` gives it. Every length is from 1 to the largest capacity.
+
+    It starts from the length that costs least for each word when full, then tries every other
+    one for each range of pieces in turn, until no single change lowers the cost.
+    """
+    capacities = sorted(capacities)
+    opening = {c: min((x for x in capacities if x >= c), key=lambda x: sequence_cost(x) / x) for c in capacities}
+    packing = best_fit(lengths, opening)
+    cost, better = packing_cost(packing), True
+    present = {capacities[bisect_left(capacities, n)] for n in set(lengths)}
+    while better:
+        better = False
+        for of in sorted(present):
+            for to in [x for x in capacities if x >= of and x != opening[of]]:
+                other = best_fit(lengths, opening | {of: to})
+                if (new := packing_cost(other)) < cost:
+                    opening, packing, cost, better = opening | {of: to}, other, new, True
+    return packing
 
 
 def pack_documents(docs: DataFrame, capacities: Sequence[int] = LENGTHS) -> DataFrame:
