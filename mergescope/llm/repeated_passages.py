@@ -14,12 +14,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergescope.llm.text import packed, read_documents, text_bytes
+from mergescope.llm.text import packed, read_documents, text_bytes, with_text
 
 REACH = 24
 LEAST_CHARS = 100
@@ -94,6 +95,18 @@ def _joined(found: Column) -> Column:
     return F.aggregate(F.array_sort(found), empty, add)
 
 
+def _later_copies(docs: DataFrame, reach: int, least_chars: int) -> DataFrame:
+    """(id, digest, spans, first_doc_ids) of documents that hold later copies of passages."""
+    found = chunks(docs, reach)
+    place = F.struct("id", "digest", "start")
+    first = found.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
+    later = found.join(first, ["high", "low"]).where(place > F.col("first"))
+    by_document = later.groupBy("id", "digest").agg(
+        F.collect_set(F.struct("start", "end")).alias("found"), F.array_sort(F.collect_set("first.id")).alias("first_doc_ids"))
+    long_ones = F.filter(_joined(F.col("found")), lambda x: x["end"] - x["start"] >= least_chars)
+    return by_document.select("id", "digest", long_ones.alias("spans"), "first_doc_ids").where(F.size("spans") > 0)
+
+
 def repeated_passages(docs: DataFrame, reach: int = REACH, least_chars: int = LEAST_CHARS) -> DataFrame:
     """Documents that hold later copies of passages, one row each.
 
@@ -104,16 +117,30 @@ def repeated_passages(docs: DataFrame, reach: int = REACH, least_chars: int = LE
     start. Null and empty texts have no chunks; repeated rows count as one document; a null
     doc_id counts as -1. An empty table gives an empty result.
     """
-    found = chunks(docs, reach)
-    place = F.struct("id", "digest", "start")
-    first = found.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
-    later = found.join(first, ["high", "low"]).where(place > F.col("first"))
-    by_document = later.groupBy("id", "digest").agg(
-        F.collect_set(F.struct("start", "end")).alias("found"), F.array_sort(F.collect_set("first.id")).alias("first_doc_ids"))
-    long_ones = F.filter(_joined(F.col("found")), lambda x: x["end"] - x["start"] >= least_chars)
-    spans = by_document.select("id", long_ones.alias("spans"), "first_doc_ids").where(F.size("spans") > 0)
     chars = F.aggregate("spans", F.lit(0), lambda total, x: total + x["end"] - x["start"])
-    return spans.select(F.col("id").alias("doc_id"), chars.alias("repeated_chars"), "spans", "first_doc_ids")
+    return _later_copies(docs, reach, least_chars).select(F.col("id").alias("doc_id"), chars.alias("repeated_chars"), "spans", "first_doc_ids")
+
+
+def _cut(text: pd.Series, spans: pd.Series) -> pd.Series:
+    def one(value: str | None, found: np.ndarray | None) -> str | None:
+        if value is None or found is None:
+            return value
+        edges = [0, *(edge for span in found for edge in (span["start"], span["end"])), len(value)]
+        return "".join(value[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+    return pd.Series([one(*pair) for pair in zip(text, spans)], dtype=object)
+
+
+def documents_without_repeated_passages(docs: DataFrame, reach: int = REACH, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """Every document without the later copies that ``repeated_passages`` finds, with the columns of ``docs``.
+
+    Every passage stays where it is first. Null and empty texts stay as they are, a text that
+    is a later copy as a whole is left with what its last chunk has, or empty, and repeated
+    rows all keep the same text.
+    """
+    rows = packed(docs).join(_later_copies(docs, reach, least_chars).drop("first_doc_ids"), ["id", "digest"], "left")
+    left = rows.select("row", F.pandas_udf(_cut, "string")(F.col("row.text"), F.col("spans")).alias("rest"))
+    return left.select(*with_text(F.col("row"), docs.columns, F.col("rest")))
 
 
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
