@@ -22,6 +22,17 @@ def test_agents_keep_their_exact_text_and_half_written_versions_are_ignored(spar
     table, columns = sinks.read_feature_table(spark, path)
     assert {r["id"]: r["agent"] for r in table.collect()} == {1: "", 2: "007", 3: "7", 4: None}
     assert columns == {"task_fix": "task_fix"}
+    stored = tables.complete_batches(spark, path)[0].removeprefix("file:")
+    assert any(name.startswith("id_bucket=") for name in os.listdir(stored))
+    one = table.where((F.col("id") == 2) & (F.col("id_bucket") == sinks.id_bucket()))
+    assert [r["agent"] for r in one.collect()] == ["007"]
+
+
+def test_a_table_without_rows_keeps_its_columns(spark, tmp_path):
+    path = str(tmp_path / "features")
+    sinks.write_feature_table(spark.createDataFrame([], "id bigint, agent string"), path, {})
+    table, columns = sinks.read_feature_table(spark, path)
+    assert table.columns == ["id", "agent", "id_bucket"] and table.count() == 0 and columns == {}
 
 
 def test_a_batch_is_stored_once_and_merging_changes_nothing(spark, tmp_path, monkeypatch):
