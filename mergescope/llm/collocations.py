@@ -5,9 +5,11 @@ pass over the corpus adds up how often each phrase of k words occurs whose first
 k - 1 words are frequent. Sums are kept by hash, and the frequent ones are handed to the next
 pass as a fixed number of flags: both can let a phrase too many through, but never lose one.
 
-The candidates are then counted exactly. They go into double-array tries of bounded size,
-each broadcast to all tasks. There, the states of all text positions advance at once, a word
-at a time, and the accepting states are counted; the counts of all tasks are added up.
+The candidates are then counted exactly. They are dealt out by their first two words to
+double-array tries of bounded size, which are built in parallel and each broadcast to all tasks.
+There, the states of all text positions whose words belong to the trie advance at once, a word at
+a time, and the accepting states are counted; the counts of all tasks are added up. So every
+position starts in one trie only, however many there are.
 
 The corpus is read twice, to count words and to store it as word hashes; the passes read
 those. Words are told apart by language, so each language has phrases of its own.
@@ -15,6 +17,7 @@ those. Words are told apart by language, so each language has phrases of its own
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -249,14 +252,20 @@ class Trie:
         cells = len(self.words) + np.flatnonzero(self.check[len(self.words):] == -1)[:len(single)]
         self.base[parents[single]], self.check[cells] = cells - words[starts[single]], parents[single]
 
-    def count(self, words: np.ndarray) -> np.ndarray:
-        """How often each state is reached, starting from every position of a text at once."""
+    def _codes(self, words: np.ndarray) -> np.ndarray:
+        """The numbers of words, -1 for those of no phrase."""
         place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        codes = np.append(np.where(self.words[place] == words, self.numbers[place], -1), np.full(self.longest, -1))
-        at, states = np.arange(len(words)), np.zeros(len(words), np.int64)
+        return np.where(self.words[place] == words, self.numbers[place], -1)
+
+    def count(self, words: np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
+        """How often each state is reached, starting from the given positions of a text (else from every one) at once."""
+        words = np.append(words, np.zeros(self.longest, np.uint64))  # 0 is in no phrase
+        codes = self._codes(words) if starts is None else None
+        at = np.arange(len(words) - self.longest) if starts is None else starts
+        states = np.zeros(len(at), np.int64)
         reached = []
         for k in range(self.longest):
-            word = codes[at + k]
+            word = self._codes(words[at + k]) if codes is None else codes[at + k]
             following = self.base[states] + np.maximum(word, 0)
             goes_on = (word >= 0) & (self.check[following] == states)
             at, states = at[goes_on], following[goes_on]
@@ -264,23 +273,42 @@ class Trie:
         return np.bincount(np.concatenate(reached), minlength=len(self.check))
 
 
+def starts_in(words: np.ndarray, part: int, parts: int) -> np.ndarray:
+    """Positions of a text whose phrases belong to a part. ``parts`` is a power of two."""
+    pairs = (words[:-1] >> np.uint64(17)) ^ words[1:]
+    return np.flatnonzero(((pairs & np.uint64(parts - 1)) == part) & (words[:-1] != 0) & (words[1:] != 0))
+
+
+def _tries(phrases: DataFrame, parts: int) -> DataFrame:
+    """(part, trie): the phrases as one stored trie per part."""
+    def build(key: tuple, table: pa.Table) -> pa.Table:
+        some = table.column("words").combine_chunks()
+        lengths = pc.list_value_length(some).to_numpy(zero_copy_only=False)
+        matrices = [some.filter(pa.array(lengths == n)).flatten().to_numpy().view(np.uint64).reshape(-1, n) for n in np.unique(lengths).tolist()]
+        return pa.table([pa.array([key[0].as_py()]), pa.array([pickle.dumps(Trie(matrices))], pa.binary())], names=["part", "trie"])
+
+    pair = F.shiftrightunsigned(F.col("words")[0], 17).bitwiseXOR(F.col("words")[1])  # as in starts_in
+    dealt = phrases.select("words", pair.bitwiseAND(F.lit(parts - 1).cast("bigint")).alias("part")).repartition(4 * parts, "part")
+    path = scratch_path(phrases.sparkSession, "tries")
+    dealt.groupBy("part").applyInArrow(build, "part bigint, trie binary").write.parquet(path)
+    return phrases.sparkSession.read.parquet(path)
+
+
 def exact_counts(corpus: DataFrame, phrases: DataFrame) -> DataFrame:
     """(words, n) of the given distinct phrases, counted with tries of at most about ``TRIE_PHRASES`` phrases."""
-    spark, parts = corpus.sparkSession, phrases.count() // TRIE_PHRASES + 1
-    found = None
+    spark, parts = corpus.sparkSession, 2 ** (phrases.count() // TRIE_PHRASES).bit_length()
+    tries, found = _tries(phrases, parts), None
     for part in range(parts):
-        some = phrases.where(F.pmod(F.xxhash64("words"), F.lit(parts)) == part).toArrow().column("words").combine_chunks()
-        lengths = pc.list_value_length(some).to_numpy(zero_copy_only=False)
-        matrices = [some.filter(pa.array(lengths == n)).flatten().to_numpy().view(np.uint64).reshape(-1, n) for n in np.unique(lengths).tolist()]
-        if not matrices:
+        stored = tries.where(F.col("part") == part).collect()  # one trie of bounded size
+        if not stored:
             continue
-        shared = spark.sparkContext.broadcast(Trie(matrices))
+        shared = spark.sparkContext.broadcast(pickle.loads(stored[0]["trie"]))
 
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], shared=shared, part=part) -> Iterator[pa.RecordBatch]:
             trie = shared.value
             counts = np.zeros(len(trie.check), np.int64)
             for words in _texts(batches):
-                counts += trie.count(words)
+                counts += trie.count(words, starts_in(words, part, parts) if parts > 1 else None)
             shards = [(at, counts[at:at + SHARD_STATES]) for at in range(0, len(counts), SHARD_STATES)]
             shards = [(at, own.tobytes()) for at, own in shards if own.any()]
             yield pa.RecordBatch.from_arrays([pa.array([at for at, _ in shards], pa.int64()), pa.array([own for _, own in shards], pa.binary())], names=["first", "counts"])

@@ -86,3 +86,17 @@ def test_trie_counts_every_phrase():
 
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_many_tries_start_from_every_position_once(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    text = rng.integers(1, 2**63, 30).astype(np.uint64)[rng.integers(0, 30, 4_000)]
+    text[::40] = 0
+    starts = np.concatenate([collocations.starts_in(text, part, 8) for part in range(8)])
+    assert sorted(starts.tolist()) == np.flatnonzero((text[:-1] != 0) & (text[1:] != 0)).tolist()
+
+    there = Counter(tuple(text[i:i + n].view(np.int64).tolist()) for n in (2, 3) for i in range(len(text) - n + 1) if text[i:i + n].all())
+    corpus = spark.createDataFrame([([*text.view(np.int64).tolist(), 0],)], "words array<bigint>")
+    monkeypatch.setattr(collocations, "TRIE_PHRASES", len(there) // 5)
+    phrases = spark.createDataFrame([(list(phrase),) for phrase in there], "words array<bigint>")
+    assert {tuple(r["words"]): r["n"] for r in collocations.exact_counts(corpus, phrases).collect()} == there
