@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mergescope.functions.columns import has_non_space, lenient_long
 from mergescope.functions.scorers import LengthScorer
 from mergescope.operators import scoring
+from mergescope.operators.rollups import broadcast_if_small
 from mergescope.plans.sentiment import MEAN_COMMENT_POLARITY_SQL
 from mergescope.session import scratch_path
 from mergescope.sources import tables
@@ -52,18 +53,23 @@ def comment_sentiment_stream(spark: SparkSession, sources: list[str], table: str
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         keyed = batch.select("pr_id", "body", scoring.text_key("body").alias("text_key")).persist(StorageLevel.MEMORY_AND_DISK)
-        texts = keyed.groupBy("text_key").agg(F.first("body").alias("body"))
+        # Of the stored scores, only those of this batch's texts are taken on: what is moved grows with the batch, not with the table.
+        texts, hint = broadcast_if_small(keyed.select("text_key").distinct())
         known = tables.read_parts(s, scores_path, _all_scores, below=batch_id)
-        fresh = texts if known is None else texts.join(known.select("text_key"), "text_key", "left_anti")
+        known = None if known is None else known.join(hint(texts), "text_key", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = keyed if known is None else keyed.join(hint(known.select("text_key")), "text_key", "left_anti")
+        fresh = fresh.groupBy("text_key").agg(F.first("body").alias("body"))
         new = tables.add_part(scoring.score_texts(fresh, scorer).select("text_key", "polarity"), scores_path, batch_id, _all_scores)
-        scores = new if known is None else known.unionByName(new)
+        scores = hint(new if known is None else known.unionByName(new))
         sums = (keyed.where(F.col("pr_id").isNotNull()).groupBy("pr_id", "text_key").agg(F.count(F.lit(1)).alias("n"))
                 .join(scores, "text_key", "left").groupBy(F.col("pr_id").alias("id"))
                 .agg(F.sum(F.col("polarity") * F.col("n")).alias("pol_sum"),
                      F.sum(F.when(F.col("polarity").isNotNull(), F.col("n"))).alias("n_scored"),
                      F.sum("n").alias("n_comments")))
         tables.add_part(sums, per_pr_path, batch_id, _add_polarity)
-        keyed.unpersist()
+        for kept in (keyed, texts, known):
+            if kept is not None:
+                kept.unpersist()
 
     run_batches(rows, checkpoint, write)
     out = current(spark, per_pr_path, _add_polarity, "id bigint, pol_sum double, n_scored bigint, n_comments bigint")

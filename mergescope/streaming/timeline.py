@@ -18,7 +18,11 @@ from mergescope.sources import tables
 from mergescope.sources.catalog import table_path
 
 
-def stream_source(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
+# A micro-batch takes so many bytes of waiting files, one file at least: a backlog of small files isn't worked off one by one.
+BATCH_BYTES = 64 * 2**20
+
+
+def stream_source(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over ``path`` (a folder, a glob, or one Parquet file)."""
     pattern = path
     if path.rstrip("/").endswith(".parquet") and "*" not in path and "[" not in path:
@@ -26,7 +30,8 @@ def stream_source(spark: SparkSession, path: str, schema, files_per_trigger: int
         # single file (or a folder) into a pattern that matches exactly that entry.
         p = path.rstrip("/")
         pattern = p[:-1] + "[" + p[-1] + "]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(pattern)
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(pattern)
 
 
 def run_to_end(query) -> None:

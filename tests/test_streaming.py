@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from mergescope.sources import tables
 from mergescope.streaming import comments, timeline
 from tests.conftest import assert_same, data_dir, duck
 
@@ -73,3 +74,20 @@ def test_restart_neither_loses_nor_double_counts(spark):
     con = duck(root)
     assert_same(out, con, timeline.REVIEW_REQUESTS_BY_PR_SQL)
     assert_same(again, con, timeline.REVIEW_REQUESTS_BY_PR_SQL)
+
+
+def test_waiting_files_share_a_batch_and_texts_are_scored_once(spark, tmp_path):
+    source, table, checkpoint = [str(tmp_path / name) for name in ("comments", "table", "checkpoint")]
+
+    def arrive(rows):  # comments made up for this test, a file each
+        for row in rows:
+            spark.createDataFrame([row], "pr_id bigint, body string").coalesce(1).write.mode("append").parquet(source)
+        found = comments.comment_sentiment_stream(spark, [source], table, checkpoint).collect()
+        return {r["id"]: (r["n_comments"], round(r["sent_rb"], 9)) for r in found}
+
+    first = arrive([(1, "looks good"), (2, "needs work here"), (1, " ")])
+    assert len(tables.complete_batches(spark, f"{table}/per_pr")) == 1
+    second = arrive([(3, "looks good"), (2, "needs work here"), (4, "new")])
+    assert first[1] == (1, second[3][1]) and second == {**first, 2: (2, first[2][1]), 3: (1, first[1][1]), 4: second[4]}
+    stored = tables.read_parts(spark, f"{table}/text_scores", lambda parts: parts)
+    assert stored.count() == stored.select("text_key").distinct().count() == 3
