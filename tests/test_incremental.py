@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from mergescope.plans.incremental import apply_arrivals
+from mergescope.plans.incremental import apply_arrivals, read_history
 from mergescope.sources import tables
 
 SCHEMA = "id bigint, repo_id bigint, created_at timestamp, merged_at timestamp"
@@ -50,3 +50,13 @@ def test_batches_change_few_rows_and_give_the_whole_history(spark, tmp_path, mon
     folders = tables.complete_batches(spark, path)
     written = [spark.read.schema("id bigint").parquet(folder).count() for folder in folders.values()]
     assert written[0] == 62 and max(written[1:]) <= 9 and written[4] == 0
+
+
+def test_partitions_of_a_part_are_listed_once(spark, tmp_path):
+    path = str(tmp_path / "history")
+    apply_arrivals(spark, path, spark.createDataFrame([pull_request(i, i, i) for i in range(300)], SCHEMA), 0)
+    spark.sparkContext.setJobGroup("read again", "")
+    history = read_history(spark, path)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("read again")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert history.count() == 300
