@@ -24,6 +24,14 @@ def test_lenient_ids(spark):
     assert [r[0] for r in numbers.select(C.lenient_long("x", numbers.schema["x"].dataType)).collect()] == [12, None, None, None, None, None, -3, None]
 
 
+def test_text_ids_are_read_in_few_steps(spark):
+    # The parsed id is used twice, as a filter and as a value; its parts must not be worked out anew at each use.
+    ids = spark.createDataFrame([("1\u2028",), ("12",)], "s string").select(C.lenient_long("s").alias("id")).where("id IS NOT NULL")
+    plan = ids._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_") <= 20
+    assert [r[0] for r in ids.collect()] == [1, 12]
+
+
 def test_lenient_times(spark):
     df = spark.createDataFrame([("2025-01-04T23:30:00Z",), ("junk",), (None,)], "m string")
     got = df.select(C.lenient_timestamp("m", df.schema["m"].dataType).isNotNull().cast("int")).collect()
